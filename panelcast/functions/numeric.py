@@ -6,8 +6,14 @@ from pyspark.sql import Column, functions as F
 
 
 def round2(x: Column) -> Column:
-    """Round half up to 2 decimals, on the number as written (1.005 -> 1.01)."""
-    return F.round(x, 2)
+    """Round half up to 2 decimals, on the number as written (1.005 -> 1.01).
+
+    The value is first fixed to 10 decimal places, so floating-point noise such
+    as 35965.164999999994 for an exact mean of 35965.165 cannot flip the
+    result; values too large for that fall back to plain double rounding.
+    """
+    fixed = F.round(x.try_cast("decimal(38,10)"), 2).cast("double")
+    return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(F.coalesce(fixed, F.round(x, 2)))
 
 
 def floor_at_zero(x: Column) -> Column:

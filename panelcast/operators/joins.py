@@ -25,10 +25,13 @@ def lookup_join(large: DataFrame, small: DataFrame, on: list[str], how: str = "l
     ``how`` is one of ``inner``, ``left``, ``left_semi`` or ``left_anti``; the
     large side is always the preserved one.
     """
+    keep = list(large.columns)
+    if how not in ("left_semi", "left_anti"):
+        keep += [c for c in small.columns if c not in on]
     if has_at_most(small, max_rows):
-        return large.join(F.broadcast(small), on, how)
+        return large.join(F.broadcast(small), on, how).select(*keep)
     # The salt is a hash of the whole row, so a retried task gets the same salt.
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(salt_buckets))
     salted_large = large.withColumn("_salt", salt.cast("int"))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted_large.join(salted_small, on + ["_salt"], how).drop("_salt")
+    return salted_large.join(salted_small, on + ["_salt"], how).select(*keep)

@@ -56,12 +56,21 @@ def naive_holdout_predictions(split: DataFrame, holdout_weeks: int = HOLDOUT_WEE
 
 
 def metric_columns(actual: Column, predicted: Column) -> list[Column]:
-    """MAE, RMSE and MAPE aggregates over holdout rows (rounded half up)."""
+    """MAE, RMSE and MAPE aggregates over holdout rows (rounded half up).
+
+    MAE is a mean of money amounts and is computed in decimal, so a mean lying
+    exactly on a half cent rounds up regardless of floating-point noise. A
+    prediction too large for that decimal falls back to double arithmetic.
+    """
     err = actual - predicted
+    dec = "decimal(38,10)"
+    dec_err = F.abs(actual.try_cast(dec) - predicted.try_cast(dec))
+    exact = F.count_if(err.isNotNull() & dec_err.isNull()) == 0
+    mae = F.when(exact, F.round(F.avg(dec_err), 2).cast("double")).otherwise(round2(F.avg(F.abs(err))))
     nonzero = actual != 0
     mape = F.when(F.count_if(nonzero) == 0, F.lit(ALL_ZERO_MAPE)).otherwise(
         round2(100 * F.avg(F.when(nonzero, F.abs(err) / F.abs(actual)))))
-    return [round2(F.avg(F.abs(err))).alias("mae"),
+    return [mae.alias("mae"),
             round2(F.sqrt(F.avg(err * err))).alias("rmse"),
             mape.alias("mape")]
 
