@@ -10,6 +10,7 @@ from panelcast.operators import splits as split_ops
 from panelcast.plans import inputs
 from panelcast.session import new_run_dir
 from panelcast.sources.exports import read_json_lines, write_json_lines
+from panelcast.sources.snapshots import read_parquet, write_parquet
 
 DOCUMENT_SCHEMA = ("state string, model_used string, "
                    "validation_metrics struct<mae:double,rmse:double,mape:double>, "
@@ -70,3 +71,42 @@ def forecast_documents(spark: SparkSession, data_dir: str,
                                       generated_at)
     path = write_json_lines(docs, new_run_dir(spark, "forecast-documents"))
     return read_json_lines(spark, path, DOCUMENT_SCHEMA)
+
+
+# -------------------------------------------------------------- report jobs
+
+def _write_tables(spark: SparkSession, tables: dict[str, DataFrame], job: str) -> DataFrame:
+    """Write each table as a Parquet snapshot; return an index of (table, path, rows)."""
+    base = new_run_dir(spark, job)
+    index = []
+    for name, df in tables.items():
+        path = write_parquet(df, f"{base}/{name}")
+        index.append((name, path, read_parquet(spark, path).count()))
+    return spark.createDataFrame(index, "table string, path string, rows bigint")
+
+
+def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exploratory report: every chart table of the panel, written side by side."""
+    panel = inputs.weekly_panel(spark, data_dir)
+    return _write_tables(spark, {
+        "total_trend": reports.total_trend(panel),
+        "top_series": reports.top_series(panel, 10),
+        "monthly_seasonality": reports.monthly_seasonality(panel),
+        "top_series_history": reports.top_series_history(panel, 6),
+        "missing_cells": reports.missing_cells(panel),
+        "yoy_growth": reports.yoy_growth(panel),
+        "log_histogram": reports.log_histogram(spark, panel, 60),
+    }, "eda-report")
+
+
+def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluation report: model averages, win shares, the MAPE matrix and timelines."""
+    comparison = inputs.comparison(spark, data_dir)
+    registry = inputs.model_registry(spark, data_dir)
+    return _write_tables(spark, {
+        "model_averages": reports.model_averages(comparison),
+        "model_win_share": reports.model_win_share(registry),
+        "mape_matrix": reports.mape_matrix(registry, comparison, 20),
+        "history_with_forecast": history_with_forecast(spark, data_dir),
+        "forecast_band": forecast_band(spark, data_dir),
+    }, "evaluation-report")
