@@ -45,9 +45,14 @@ class BoostedTrees:
             rows = np.sort(rng.choice(n, n_rows, replace=False)) if self.subsample < 1 else np.arange(n)
             cols = np.sort(rng.choice(d, n_cols, replace=False)) if self.colsample < 1 else np.arange(d)
             grad = pred - y
-            roots.append(len(nodes))
-            self._grow(nodes, rows, 0, grad, codes, cuts, cols)
-            pred = pred + self._predict_tree(np.asarray(nodes), roots[-1], x)
+            tree: list[list[float]] = []
+            self._grow(tree, rows, 0, grad, codes, cuts, cols)
+            local = np.asarray(tree, dtype=float)
+            pred = pred + self._predict_tree(local, 0, x)
+            offset = len(nodes)
+            local[:, 2:4] = np.where(local[:, 2:4] >= 0, local[:, 2:4] + offset, -1.0)
+            roots.append(offset)
+            nodes.extend(local.tolist())
         self.nodes = np.asarray(nodes, dtype=float)
         self.roots = np.asarray(roots, dtype=np.int64)
         return self
@@ -59,30 +64,10 @@ class BoostedTrees:
         nodes.append([-1.0, 0.0, -1.0, -1.0, -self.learning_rate * g_sum / (h_sum + self.reg_lambda)])
         if depth >= self.max_depth or len(rows) < 2:
             return idx
-        best = (0.0, -1, 0)
-        parent = g_sum * g_sum / (h_sum + self.reg_lambda)
-        for j in cols:
-            c = codes[rows, j]
-            m = len(cuts[j])
-            if m < 2:
-                continue
-            g_hist = np.bincount(c, weights=grad[rows], minlength=m)
-            h_hist = np.bincount(c, minlength=m).astype(float)
-            g_left = np.cumsum(g_hist)[:-1]
-            h_left = np.cumsum(h_hist)[:-1]
-            g_right = g_sum - g_left
-            h_right = h_sum - h_left
-            ok = (h_left >= self.min_child_weight) & (h_right >= self.min_child_weight)
-            if not ok.any():
-                continue
-            gain = (g_left ** 2 / (h_left + self.reg_lambda) + g_right ** 2 / (h_right + self.reg_lambda) - parent)
-            gain = np.where(ok, gain, -np.inf)
-            k = int(np.argmax(gain))
-            if gain[k] > best[0] + 1e-12:
-                best = (float(gain[k]), int(j), k)
-        if best[1] < 0:
+        split = self._best_split(rows, grad, g_sum, h_sum, codes, cuts, cols)
+        if split is None:
             return idx
-        _, j, k = best
+        j, k = split
         threshold = 0.5 * (cuts[j][k] + cuts[j][k + 1])
         go_left = codes[rows, j] <= k
         left = self._grow(nodes, rows[go_left], depth + 1, grad, codes, cuts, cols)
@@ -90,6 +75,36 @@ class BoostedTrees:
         nodes[idx][0:4] = [float(j), threshold, float(left), float(right)]
         return idx
 
+    def _best_split(self, rows, grad, g_sum, h_sum, codes, cuts, cols):
+        """Best (feature, bin) over all candidate features with one histogram pass."""
+        sizes = np.array([len(cuts[j]) for j in cols])
+        offsets = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        flat = (codes[np.ix_(rows, cols)] + offsets[None, :]).ravel()
+        total = int(sizes.sum())
+        g_hist = np.bincount(flat, weights=np.repeat(grad[rows], len(cols)), minlength=total)
+        h_hist = np.bincount(flat, minlength=total).astype(float)
+        g_cum = np.cumsum(g_hist)
+        h_cum = np.cumsum(h_hist)
+        base = np.repeat(np.concatenate([[0.0], g_cum[offsets[1:] - 1]]), sizes)
+        hbase = np.repeat(np.concatenate([[0.0], h_cum[offsets[1:] - 1]]), sizes)
+        g_left = g_cum - base
+        h_left = h_cum - hbase
+        g_right = g_sum - g_left
+        h_right = h_sum - h_left
+        last_bin = np.zeros(total, dtype=bool)
+        last_bin[offsets + sizes - 1] = True
+        ok = (~last_bin) & (h_left >= self.min_child_weight) & (h_right >= self.min_child_weight)
+        if not ok.any():
+            return None
+        lam = self.reg_lambda
+        gain = g_left ** 2 / (h_left + lam) + g_right ** 2 / (h_right + lam) - g_sum ** 2 / (h_sum + lam)
+        gain = np.where(ok, gain, -np.inf)
+        pos = int(np.argmax(gain))
+        if not gain[pos] > 1e-12:
+            return None
+        f = int(np.searchsorted(offsets, pos, side="right") - 1)
+        return int(cols[f]), int(pos - offsets[f])
+
     @staticmethod
     def _predict_tree(nodes: np.ndarray, root: int, x: np.ndarray) -> np.ndarray:
         at = np.full(len(x), root, dtype=np.int64)
@@ -103,11 +118,22 @@ class BoostedTrees:
             at = np.where(inner, nxt, at)
 
     def predict(self, x: np.ndarray) -> np.ndarray:
+        """Evaluate all trees at once: one vectorised step per tree level."""
         x = np.atleast_2d(np.asarray(x, dtype=float))
-        out = np.full(len(x), self.base)
-        for root in self.roots:
-            out += self._predict_tree(self.nodes, int(root), x)
-        return out
+        if len(self.roots) == 0:
+            return np.full(len(x), self.base)
+        nodes = self.nodes
+        at = np.broadcast_to(self.roots, (len(x), len(self.roots))).copy()
+        rows = np.arange(len(x))[:, None]
+        while True:
+            feat = nodes[at, 0].astype(np.int64)
+            inner = feat >= 0
+            if not inner.any():
+                break
+            xi = x[rows, np.where(inner, feat, 0)]
+            nxt = np.where(xi <= nodes[at, 1], nodes[at, 2], nodes[at, 3]).astype(np.int64)
+            at = np.where(inner, nxt, at)
+        return self.base + nodes[at, 4].sum(axis=1)
 
     def params(self) -> dict[str, list[float]]:
         return {"base": [self.base], "roots": self.roots.astype(float).tolist(),

@@ -20,7 +20,7 @@ def _days(dates) -> np.ndarray:
 class TrendSeasonal:
     def __init__(self, n_changepoints: int = 25, changepoint_range: float = 0.8,
                  fourier_order: int = 10, period_days: float = 365.25,
-                 changepoint_penalty: float = 20.0, seasonal_penalty: float = 0.01,
+                 changepoint_penalty: float = 0.2, seasonal_penalty: float = 0.1,
                  iterations: int = 15):
         self.n_changepoints = n_changepoints
         self.changepoint_range = changepoint_range

@@ -68,6 +68,23 @@ def ingest(rows: DataFrame, uploads: DataFrame) -> DataFrame:
     return clean_observations(classify_rows(rows, uploads))
 
 
+def parsed_rows(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Rows of accepted uploads that name a region, with parsed date and amount.
+
+    A cell that does not parse is left NULL here rather than filtered: a
+    filter on parsed values would make Spark evaluate every parser twice
+    (once in the filter, once in the projection). Consumers that aggregate
+    count only rows where both parsed, which is exactly the kept rows of
+    ``ingest``; the cheap tests (accepted upload, region present) still run
+    before any parsing.
+    """
+    accepted = upload_acceptance(uploads).filter(F.col("accepted")).select("upload_id")
+    kept_uploads = lookup_join(rows.select(*RAW_COLUMNS), accepted, ["upload_id"], "left_semi")
+    return (kept_uploads.filter(F.col("state").isNotNull())
+            .select("state", parse_sale_date(F.col("sale_date")).alias("obs_date"),
+                    parse_total(F.col("total")).alias("value"), "upload_id"))
+
+
 def upload_quality(rows: DataFrame, uploads: DataFrame) -> DataFrame:
     """Per upload: accepted flag and rows read, kept and dropped.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from panelcast.config import BROADCAST_MAX_ROWS
+from panelcast.session import materialize
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -19,12 +20,17 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def lookup_join(large: DataFrame, small: DataFrame, on: list[str], how: str = "left",
-                max_rows: int = BROADCAST_MAX_ROWS, salt_buckets: int = 16) -> DataFrame:
+                max_rows: int = BROADCAST_MAX_ROWS, salt_buckets: int = 16,
+                derived: bool = False) -> DataFrame:
     """Join ``large`` to ``small`` on equal ``on`` columns.
 
     ``how`` is one of ``inner``, ``left``, ``left_semi`` or ``left_anti``; the
-    large side is always the preserved one.
+    large side is always the preserved one. Set ``derived`` when ``small`` is
+    computed rather than scanned: it is then materialised once, so the size
+    check and the join do not both compute it.
     """
+    if derived:
+        small = materialize(small)
     keep = list(large.columns)
     if how not in ("left_semi", "left_anti"):
         keep += [c for c in small.columns if c not in on]

@@ -29,13 +29,17 @@ def in_week_order() -> Window:
 def weekly_totals(observations: DataFrame) -> DataFrame:
     """One row per region and week with at least one observation.
 
-    The sum is accumulated map-side before the shuffle, so a region holding a
+    Rows whose date or amount is NULL (cells that did not parse) are not
+    counted, so this accepts both clean observations and ``parsed_rows``. The
+    sum is accumulated map-side before the shuffle, so a region holding a
     large share of rows sends at most one partial row per week and task.
     """
+    valid = F.col("obs_date").isNotNull() & F.col("value").isNotNull()
     return (observations
             .groupBy("state", week_monday(F.col("obs_date")).alias("week_start"))
-            .agg(exact_sum(F.col("value")).alias("value"),
-                 F.count(F.lit(1)).alias("n_obs")))
+            .agg(exact_sum(F.when(valid, F.col("value"))).alias("value"),
+                 F.count_if(valid).alias("n_obs"))
+            .filter(F.col("n_obs") > 0))
 
 
 def _with_cadence(weekly: DataFrame) -> DataFrame:

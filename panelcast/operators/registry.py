@@ -77,7 +77,7 @@ def resolve_requests(requests: DataFrame, keys: DataFrame) -> DataFrame:
                .agg(F.min("state").alias("matched")))
     with_form = requests.withColumn(
         "_form", F.when(F.col("state_path") != "", slug_form(F.col("state_path"))))
-    joined = lookup_join(with_form, key_map, ["_form"], "left")
+    joined = lookup_join(with_form, key_map, ["_form"], "left", derived=True)
     weeks_used = F.coalesce(F.col("weeks"), F.lit(DEFAULT_HORIZON)).cast("int")
     status = (F.when(F.col("weeks").isNotNull() & ~F.col("weeks").between(1, MAX_HORIZON), F.lit("bad_weeks"))
                .when(F.col("matched").isNull(), F.lit("not_found"))
@@ -92,4 +92,4 @@ def registry_lookup(resolved: DataFrame, registry: DataFrame) -> DataFrame:
     """Attach the saved winner and its metrics to each resolved request."""
     ok = resolved.filter(F.col("status") == "ok").select("request_id", "state", "weeks_used")
     reg = registry.select("state", "model_used", "mae", "rmse", "mape", "run_id")
-    return lookup_join(ok, reg, ["state"], "inner")
+    return lookup_join(ok, reg, ["state"], "inner", derived=True)

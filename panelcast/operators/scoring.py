@@ -89,6 +89,6 @@ def select_best_model(metrics: DataFrame) -> DataFrame:
     has no winner.
     """
     order = Window.partitionBy("state").orderBy(
-        F.col("mape").asc_nulls_last(), model_priority(F.col("model")), F.col("model"))
+        round2(F.col("mape")).asc_nulls_last(), model_priority(F.col("model")), F.col("model"))
     best = (F.row_number().over(order) == 1) & F.col("mape").isNotNull()
     return metrics.withColumn("best", best)

@@ -70,5 +70,4 @@ def weekly_totals_as_of(spark: SparkSession, data_dir: str, as_of: str = "2023-0
     """
     uploads = read_table(spark, data_dir, "uploads").filter(
         F.col("uploaded_at") <= F.lit(as_of).cast("timestamp_ntz"))
-    obs = ops.ingest(read_table(spark, data_dir, "workbook_rows"), uploads)
-    return panel_ops.weekly_totals(obs)
+    return panel_ops.weekly_totals(ops.parsed_rows(read_table(spark, data_dir, "workbook_rows"), uploads))

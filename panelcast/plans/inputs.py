@@ -16,8 +16,12 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest(read_table(spark, data_dir, "workbook_rows"), read_table(spark, data_dir, "uploads"))
 
 
+def parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.parsed_rows(read_table(spark, data_dir, "workbook_rows"), read_table(spark, data_dir, "uploads"))
+
+
 def weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.weekly_totals(observations(spark, data_dir))
+    return panel.weekly_totals(parsed(spark, data_dir))
 
 
 def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:

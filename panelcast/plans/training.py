@@ -20,7 +20,7 @@ from panelcast.operators import modeling, registry as reg_ops, splits
 from panelcast.operators.ingest import upload_acceptance
 from panelcast.operators.joins import lookup_join
 from panelcast.plans import inputs
-from panelcast.session import new_run_dir
+from panelcast.session import materialize, new_run_dir
 from panelcast.sources.snapshots import read_if_present, read_parquet, write_parquet
 from panelcast.sources.tables import read_table
 
@@ -38,8 +38,8 @@ def run_training(spark: SparkSession, panel: DataFrame, calendar: DataFrame, wor
                  families: list[str] | None = None, n_buckets: int = 4,
                  lstm_options: dict | None = None) -> TrainingOutput:
     families = families or MODEL_FAMILIES
-    frame = modeling.holdout_frame(panel, calendar).withColumn(
-        "bucket", F.pmod(F.xxhash64("state"), F.lit(n_buckets)).cast("int"))
+    frame = materialize(modeling.holdout_frame(panel, calendar).withColumn(
+        "bucket", F.pmod(F.xxhash64("state"), F.lit(n_buckets)).cast("int")))
     fits_dir = f"{work_dir}/fits"
     for b in range(n_buckets):
         part = f"{fits_dir}/bucket={b}"
@@ -94,7 +94,7 @@ def serve_registered(spark: SparkSession, panel: DataFrame, calendar: DataFrame,
     model_by_state = (lookup_join(served, registry.select("state", F.col("model_used").alias("model")),
                                   ["state"], "inner"))
     frame = modeling.forecast_frame(panel, calendar, h)
-    preds = modeling.fit_family_per_series(spark, frame, model_by_state, lstm_options)
+    preds = materialize(modeling.fit_family_per_series(spark, frame, model_by_state, lstm_options))
     metrics = registry.select("state", "mae", "rmse", "mape")
     ok = (modeling.forecast_rows(preds.filter(F.col("error").isNull()))
           .join(preds.filter("error IS NULL").select("state", F.col("model").alias("model_used")).distinct(),
@@ -172,10 +172,11 @@ def quick_backtest(spark: SparkSession, data_dir: str, keys: list[str] | None =
     if keys is not None:
         panel = splits.select_series(spark, panel, keys).rows
     calendar = inputs.calendar(spark, data_dir)
-    hold = modeling.fit_families(spark, modeling.holdout_frame(panel, calendar), [FALLBACK])
+    hold = materialize(modeling.fit_families(spark, modeling.holdout_frame(panel, calendar), [FALLBACK]))
     scores = modeling.score_predictions(hold).select("state", "mae", "mape")
-    eligible = hold.select("state").distinct()
-    fut_frame = lookup_join(modeling.forecast_frame(panel, calendar, 8), eligible, ["state"], "left_semi")
+    n_rows = F.count(F.lit(1)).over(modeling.by_state())
+    eligible_panel = panel.withColumn("_n", n_rows).filter(splits.is_eligible(F.col("_n"))).drop("_n")
+    fut_frame = modeling.forecast_frame(eligible_panel, calendar, 8)
     fut = modeling.fit_families(spark, fut_frame, [FALLBACK])
     rows = (hold.select("state", F.lit("holdout").alias("kind"), "step", "week_start", "actual", "predicted", "error")
             .unionByName(fut.select("state", F.lit("forecast").alias("kind"), "step", "week_start",
@@ -208,7 +209,7 @@ def answer_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                               inputs.model_registry(spark, data_dir), MAX_HORIZON).forecasts
     docs = _documents(served)
     resolved = resolve_forecast_requests(spark, data_dir)
-    joined = lookup_join(resolved, docs, ["state"], "left")
+    joined = lookup_join(resolved, docs, ["state"], "left", derived=True)
     ok = (F.col("status") == "ok") & F.col("points").isNotNull()
     return joined.select(
         "request_id", "received_at", "state", "weeks_used", "status",
@@ -237,7 +238,7 @@ def upload_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelcast.operators import ingest as ingest_ops, panel as panel_ops
     rows = read_table(spark, data_dir, "workbook_rows")
     uploads = upload_acceptance(read_table(spark, data_dir, "uploads")).filter("accepted")
-    obs = ingest_ops.ingest(rows, uploads)
+    obs = ingest_ops.parsed_rows(rows, uploads)
     keyed = obs.withColumn("state", F.concat_ws(_SEP, F.col("upload_id").cast("string"), F.col("state")))
     panel = panel_ops.weekly_panel(panel_ops.weekly_totals(keyed))
     calendar = inputs.calendar(spark, data_dir)

@@ -57,3 +57,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write below the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/panelcast/rdd-checkpoints")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage at the shared folder.
+
+    Used where an expensive result (model fits, a derived lookup table) feeds
+    more than one branch: later branches read the checkpoint instead of
+    recomputing it, and a lost executor recovers from the shared copy.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -104,7 +104,7 @@ def start_weekly_totals_stream(spark: SparkSession, rows_folder: str, uploads: D
                                file_glob: str | None = None):
     """Start the running weekly totals over the workbook-row files of ``rows_folder``."""
     rows = _source(spark, rows_folder, SCHEMAS["workbook_rows"], max_files, file_glob)
-    totals = panel_ops.weekly_totals(ingest_ops.ingest(rows, uploads))
+    totals = panel_ops.weekly_totals(ingest_ops.parsed_rows(rows, uploads))
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_append_changes(changes_dir)))
