@@ -14,6 +14,7 @@ from panelcast.config import MODEL_FAMILIES
 from panelcast.functions.calendar import month_name
 from panelcast.functions.numeric import exact_sum
 from panelcast.operators.joins import lookup_join
+from panelcast.operators.ranking import global_row_number
 
 
 # ---------------------------------------------------------------- exploratory
@@ -95,8 +96,8 @@ def log_histogram(spark: SparkSession, panel: DataFrame, bins: int = 60) -> Data
     listed with a count of 0; when all values are equal they all fall in bin 1.
     """
     x = panel.filter(F.col("value") > -1).select(F.log1p("value").alias("x"))
-    lo = x.select(F.min("x")).scalar()
-    hi = x.select(F.max("x")).scalar()
+    bounds = x.select(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     width = (hi - lo) / bins
     raw_bin = F.when(width > 0, F.floor((F.col("x") - lo) / width) + 1).otherwise(F.lit(1))
     counts = (x.groupBy(F.least(raw_bin, F.lit(bins)).cast("int").alias("bin"))
@@ -146,10 +147,12 @@ def model_metric_summary(comparison: DataFrame) -> DataFrame:
 def winner_leaderboard(registry: DataFrame) -> DataFrame:
     """Every region's winner ranked by MAPE, ties by key; ranks have no gaps.
 
-    The ranking window sees one row per region (not per observation).
+    The rank is computed distributed (range partitions plus offsets), so the
+    number of regions is not limited by one task.
     """
-    rank = F.row_number().over(Window.orderBy(F.col("mape").asc(), F.col("state").asc()))
-    return registry.select(rank.cast("int").alias("rank"), "state", "model_used", "mape")
+    ranked = global_row_number(registry.select("state", "model_used", "mape"),
+                               [F.col("mape").asc_nulls_last(), F.col("state").asc()])
+    return ranked.select("rank", "state", "model_used", "mape")
 
 
 def mape_matrix(registry: DataFrame, comparison: DataFrame, n: int = 20) -> DataFrame:
