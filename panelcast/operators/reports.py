@@ -3,7 +3,9 @@
 Each function returns the table behind one chart of the service's reports.
 Global lists that every region is compared against (the year list, the week
 list, histogram bounds) are attached as scalar subqueries: Spark evaluates
-them once and passes a bounded value to every task, with no join.
+them once and passes a bounded value to every task, with no join. The small
+table they are drawn from is materialised first, so the raw input behind the
+panel is scanned once rather than once per use.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from panelcast.functions.calendar import month_name
 from panelcast.functions.numeric import exact_sum
 from panelcast.operators.joins import lookup_join
 from panelcast.operators.ranking import global_row_number
+from panelcast.session import materialize
 
 
 # ---------------------------------------------------------------- exploratory
@@ -61,9 +64,9 @@ def yoy_growth(panel: DataFrame) -> DataFrame:
     span). Each region gets one row per listed year after the first; a year the
     region skipped gives NULL totals rather than comparing non-neighbours.
     """
-    yearly = panel.groupBy("state", F.year("week_start").alias("year")).agg(
-        exact_sum(F.col("value")).alias("total"))
-    years = panel.select(F.sort_array(F.collect_set(F.year("week_start"))).alias("y")).scalar()
+    yearly = materialize(panel.groupBy("state", F.year("week_start").alias("year")).agg(
+        exact_sum(F.col("value")).alias("total")))
+    years = yearly.select(F.sort_array(F.collect_set("year")).alias("y")).scalar()
     per_state = yearly.groupBy("state").agg(
         F.map_from_entries(F.collect_list(F.struct("year", "total"))).alias("_totals"))
     listed = per_state.select("state", "_totals", F.explode(F.slice(years, 2, 100000)).alias("year"))
@@ -82,8 +85,8 @@ def missing_cells(panel: DataFrame) -> DataFrame:
     The global week list is bounded by the calendar span; each region checks
     it against its own week set, so no join or cross product of tables runs.
     """
-    weeks = panel.select(F.sort_array(F.collect_set("week_start")).alias("w")).scalar()
-    per_state = panel.groupBy("state").agg(F.collect_set("week_start").alias("_own"))
+    per_state = materialize(panel.groupBy("state").agg(F.collect_set("week_start").alias("_own")))
+    weeks = per_state.select(F.sort_array(F.array_distinct(F.flatten(F.collect_list("_own")))).alias("w")).scalar()
     return (per_state.select("state", "_own", F.explode(weeks).alias("week_start"))
             .select("state", "week_start",
                     (~F.array_contains(F.col("_own"), F.col("week_start"))).cast("int").alias("missing")))
@@ -95,7 +98,7 @@ def log_histogram(spark: SparkSession, panel: DataFrame, bins: int = 60) -> Data
     Values at or below -1 have no logarithm and are left out. Empty bins are
     listed with a count of 0; when all values are equal they all fall in bin 1.
     """
-    x = panel.filter(F.col("value") > -1).select(F.log1p("value").alias("x"))
+    x = materialize(panel.filter(F.col("value") > -1).select(F.log1p("value").alias("x")))
     bounds = x.select(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
     lo, hi = bounds.getField("lo"), bounds.getField("hi")
     width = (hi - lo) / bins

@@ -8,7 +8,7 @@ from panelcast.operators import reports
 from panelcast.operators import serving
 from panelcast.operators import splits as split_ops
 from panelcast.plans import inputs
-from panelcast.session import new_run_dir
+from panelcast.session import materialize, new_run_dir
 from panelcast.sources.exports import read_json_lines, write_json_lines
 from panelcast.sources.snapshots import read_parquet, write_parquet
 
@@ -86,8 +86,11 @@ def _write_tables(spark: SparkSession, tables: dict[str, DataFrame], job: str) -
 
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exploratory report: every chart table of the panel, written side by side."""
-    panel = inputs.weekly_panel(spark, data_dir)
+    """Exploratory report: every chart table of the panel, written side by side.
+
+    The panel is materialised once and shared by all seven tables.
+    """
+    panel = materialize(inputs.weekly_panel(spark, data_dir))
     return _write_tables(spark, {
         "total_trend": reports.total_trend(panel),
         "top_series": reports.top_series(panel, 10),
