@@ -111,3 +111,21 @@ def sale_date_map(rows: DataFrame) -> DataFrame:
 def total_map(rows: DataFrame) -> DataFrame:
     """Each distinct raw total text (NULL included) with the amount it denotes."""
     return rows.select("total").distinct().withColumn("value", parse_total(F.col("total")))
+
+
+def normalize_columns(raw: DataFrame, key: str = "State", date: str = "Date",
+                      measures: tuple[str, ...] = ("Total", "Sales")) -> DataFrame:
+    """Map a raw sheet with free-form headers onto ``state, sale_date, total``.
+
+    Header names are compared after trimming surrounding spaces. The measure
+    is the first of ``measures`` that is present (``Total`` before
+    ``Sales``); other columns, such as the category, are dropped.
+    """
+    trimmed = {c.strip(): c for c in raw.columns}
+    missing = [c for c in (key, date) if c not in trimmed]
+    measure = next((m for m in measures if m in trimmed), None)
+    if missing or measure is None:
+        raise ValueError(f"missing columns: {missing + ([] if measure else list(measures))}")
+    return raw.select(F.col(f"`{trimmed[key]}`").cast("string").alias("state"),
+                      F.col(f"`{trimmed[date]}`").cast("string").alias("sale_date"),
+                      F.col(f"`{trimmed[measure]}`").cast("string").alias("total"))
