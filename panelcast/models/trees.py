@@ -1,9 +1,10 @@
 """Gradient-boosted regression trees for squared error (Friedman 2001).
 
 Second-order boosting with an L2 penalty on leaf weights (Chen and Guestrin
-2016). Split search uses per-feature histograms over the distinct training
-values, so each node costs one ``bincount`` per feature. Trees are stored as
-flat arrays, which makes them cheap to serialise into the registry.
+2016). Split search uses histograms over at most ``max_bins`` candidate
+thresholds per feature, and each tree level is one histogram pass over all
+its nodes. Trees are stored as flat arrays, which makes them cheap to
+serialise into the registry.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ class BoostedTrees:
     reg_lambda: float = 1.0
     min_child_weight: float = 1.0
     seed: int = 42
+    max_bins: int = 256
     base: float = 0.0
     # one row per node over all trees: feature (-1 for a leaf), threshold, left, right, value
     nodes: np.ndarray = field(default_factory=lambda: np.zeros((0, 5)))
@@ -33,21 +35,20 @@ class BoostedTrees:
         y = np.asarray(y, dtype=float)
         n, d = x.shape
         rng = np.random.default_rng(self.seed)
-        cuts = [np.unique(x[:, j]) for j in range(d)]
-        codes = np.stack([np.searchsorted(cuts[j], x[:, j]) for j in range(d)], axis=1)
+        cuts = [self._thresholds(x[:, j]) for j in range(d)]
+        codes = np.stack([np.searchsorted(cuts[j], x[:, j], side="left") for j in range(d)], axis=1)
         self.base = float(y.mean()) if n else 0.0
         pred = np.full(n, self.base)
         nodes: list[list[float]] = []
-        roots = []
+        roots: list[int] = []
         n_rows = max(1, int(round(self.subsample * n)))
         n_cols = max(1, int(round(self.colsample * d)))
+        sizes = np.array([len(c) + 1 for c in cuts])
         for _ in range(self.n_trees):
             rows = np.sort(rng.choice(n, n_rows, replace=False)) if self.subsample < 1 else np.arange(n)
             cols = np.sort(rng.choice(d, n_cols, replace=False)) if self.colsample < 1 else np.arange(d)
             grad = pred - y
-            tree: list[list[float]] = []
-            self._grow(tree, rows, 0, grad, codes, cuts, cols)
-            local = np.asarray(tree, dtype=float)
+            local = self._grow_tree(rows, grad, codes, cuts, cols, sizes[cols])
             pred = pred + self._predict_tree(local, 0, x)
             offset = len(nodes)
             local[:, 2:4] = np.where(local[:, 2:4] >= 0, local[:, 2:4] + offset, -1.0)
@@ -57,53 +58,72 @@ class BoostedTrees:
         self.roots = np.asarray(roots, dtype=np.int64)
         return self
 
-    def _grow(self, nodes, rows, depth, grad, codes, cuts, cols) -> int:
-        idx = len(nodes)
-        g_sum = grad[rows].sum()
-        h_sum = float(len(rows))
-        nodes.append([-1.0, 0.0, -1.0, -1.0, -self.learning_rate * g_sum / (h_sum + self.reg_lambda)])
-        if depth >= self.max_depth or len(rows) < 2:
-            return idx
-        split = self._best_split(rows, grad, g_sum, h_sum, codes, cuts, cols)
-        if split is None:
-            return idx
-        j, k = split
-        threshold = 0.5 * (cuts[j][k] + cuts[j][k + 1])
-        go_left = codes[rows, j] <= k
-        left = self._grow(nodes, rows[go_left], depth + 1, grad, codes, cuts, cols)
-        right = self._grow(nodes, rows[~go_left], depth + 1, grad, codes, cuts, cols)
-        nodes[idx][0:4] = [float(j), threshold, float(left), float(right)]
-        return idx
+    def _thresholds(self, column: np.ndarray) -> np.ndarray:
+        """Candidate split points of one feature: midpoints between distinct values,
+        or quantile points when there are more than ``max_bins`` distinct values.
 
-    def _best_split(self, rows, grad, g_sum, h_sum, codes, cuts, cols):
-        """Best (feature, bin) over all candidate features with one histogram pass."""
-        sizes = np.array([len(cuts[j]) for j in cols])
+        A value falls in bin ``b`` when exactly ``b`` thresholds lie below it, so
+        "bin <= b" is the same test as "value <= threshold[b]".
+        """
+        distinct = np.unique(column)
+        if len(distinct) <= self.max_bins:
+            return (distinct[:-1] + distinct[1:]) / 2.0
+        return np.unique(np.quantile(column, np.linspace(0.0, 1.0, self.max_bins + 1)[1:-1]))
+
+    def _leaf(self, g_sum: float, h_sum: float) -> list[float]:
+        return [-1.0, 0.0, -1.0, -1.0, -self.learning_rate * g_sum / (h_sum + self.reg_lambda)]
+
+    def _grow_tree(self, rows, grad, codes, cuts, cols, sizes) -> np.ndarray:
+        """Grow one tree level by level; each level is one histogram pass over all its nodes."""
+        lam = self.reg_lambda
         offsets = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        flat = (codes[np.ix_(rows, cols)] + offsets[None, :]).ravel()
         total = int(sizes.sum())
-        g_hist = np.bincount(flat, weights=np.repeat(grad[rows], len(cols)), minlength=total)
-        h_hist = np.bincount(flat, minlength=total).astype(float)
-        g_cum = np.cumsum(g_hist)
-        h_cum = np.cumsum(h_hist)
-        base = np.repeat(np.concatenate([[0.0], g_cum[offsets[1:] - 1]]), sizes)
-        hbase = np.repeat(np.concatenate([[0.0], h_cum[offsets[1:] - 1]]), sizes)
-        g_left = g_cum - base
-        h_left = h_cum - hbase
-        g_right = g_sum - g_left
-        h_right = h_sum - h_left
         last_bin = np.zeros(total, dtype=bool)
         last_bin[offsets + sizes - 1] = True
-        ok = (~last_bin) & (h_left >= self.min_child_weight) & (h_right >= self.min_child_weight)
-        if not ok.any():
-            return None
-        lam = self.reg_lambda
-        gain = g_left ** 2 / (h_left + lam) + g_right ** 2 / (h_right + lam) - g_sum ** 2 / (h_sum + lam)
-        gain = np.where(ok, gain, -np.inf)
-        pos = int(np.argmax(gain))
-        if not gain[pos] > 1e-12:
-            return None
-        f = int(np.searchsorted(offsets, pos, side="right") - 1)
-        return int(cols[f]), int(pos - offsets[f])
+        nodes = [self._leaf(grad[rows].sum(), float(len(rows)))]
+        frontier = [(0, rows)]
+        for _ in range(self.max_depth):
+            cand = [(i, r) for i, r in frontier if len(r) >= 2]
+            if not cand or total == 0:
+                break
+            k = len(cand)
+            all_rows = np.concatenate([r for _, r in cand])
+            owner = np.repeat(np.arange(k), [len(r) for _, r in cand])
+            flat = (codes[np.ix_(all_rows, cols)] + offsets[None, :] + (owner * total)[:, None]).ravel()
+            g_hist = np.bincount(flat, weights=np.repeat(grad[all_rows], len(cols)),
+                                 minlength=k * total).reshape(k, total)
+            h_hist = np.bincount(flat, minlength=k * total).reshape(k, total).astype(float)
+            g_cum = np.cumsum(g_hist, axis=1)
+            h_cum = np.cumsum(h_hist, axis=1)
+            g_base = np.zeros((k, len(sizes)))
+            h_base = np.zeros((k, len(sizes)))
+            g_base[:, 1:] = g_cum[:, offsets[1:] - 1]
+            h_base[:, 1:] = h_cum[:, offsets[1:] - 1]
+            g_left = g_cum - np.repeat(g_base, sizes, axis=1)
+            h_left = h_cum - np.repeat(h_base, sizes, axis=1)
+            g_sum = np.bincount(owner, weights=grad[all_rows], minlength=k)[:, None]
+            h_sum = np.bincount(owner, minlength=k).astype(float)[:, None]
+            g_right = g_sum - g_left
+            h_right = h_sum - h_left
+            ok = (~last_bin)[None, :] & (h_left >= self.min_child_weight) & (h_right >= self.min_child_weight)
+            gain = g_left ** 2 / (h_left + lam) + g_right ** 2 / (h_right + lam) - g_sum ** 2 / (h_sum + lam)
+            gain = np.where(ok, gain, -np.inf)
+            pos = np.argmax(gain, axis=1)
+            best = gain[np.arange(k), pos]
+            frontier = []
+            for j, (i, r) in enumerate(cand):
+                if not best[j] > 1e-12:
+                    continue
+                f = int(np.searchsorted(offsets, pos[j], side="right") - 1)
+                feat, b = int(cols[f]), int(pos[j] - offsets[f])
+                go_left = codes[r, feat] <= b
+                left_rows, right_rows = r[go_left], r[~go_left]
+                li = len(nodes)
+                nodes.append(self._leaf(grad[left_rows].sum(), float(len(left_rows))))
+                nodes.append(self._leaf(grad[right_rows].sum(), float(len(right_rows))))
+                nodes[i][0:4] = [float(feat), float(cuts[feat][b]), float(li), float(li + 1)]
+                frontier += [(li, left_rows), (li + 1, right_rows)]
+        return np.asarray(nodes, dtype=float)
 
     @staticmethod
     def _predict_tree(nodes: np.ndarray, root: int, x: np.ndarray) -> np.ndarray:
