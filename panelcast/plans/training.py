@@ -9,6 +9,7 @@ bucket that was already committed instead of refitting it.
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -50,17 +51,19 @@ def run_training(spark: SparkSession, panel: DataFrame, calendar: DataFrame, wor
     fits = read_if_present(spark, fits_dir, FITS_SCHEMA)
     if fits is None:
         fits = spark.createDataFrame([], FITS_SCHEMA)
+    # each attempt writes its own result snapshot; the committed fits are shared
+    results = f"{work_dir}/results/{uuid.uuid4().hex[:12]}"
     comparison = modeling.score_predictions(fits)
-    write_parquet(comparison, f"{work_dir}/comparison")
-    comparison = read_parquet(spark, f"{work_dir}/comparison")
+    write_parquet(comparison, f"{results}/comparison")
+    comparison = read_parquet(spark, f"{results}/comparison")
     winners = comparison.filter("best").select("state", "model", "mae", "rmse", "mape")
     params = fits.filter(F.col("params").isNotNull()).select("state", "model", "params")
     registry = winners.join(params, ["state", "model"], "left").withColumnRenamed("model", "model_used")
-    write_parquet(registry, f"{work_dir}/registry")
+    write_parquet(registry, f"{results}/registry")
     skipped = splits.eligible_series(panel).filter(~F.col("eligible")).select("state", "n_rows", "reason")
-    write_parquet(skipped, f"{work_dir}/skipped")
-    return TrainingOutput(comparison.select(*TRAINING_COLUMNS), read_parquet(spark, f"{work_dir}/registry"),
-                          read_parquet(spark, f"{work_dir}/skipped"))
+    write_parquet(skipped, f"{results}/skipped")
+    return TrainingOutput(comparison.select(*TRAINING_COLUMNS), read_parquet(spark, f"{results}/registry"),
+                          read_parquet(spark, f"{results}/skipped"))
 
 
 def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
