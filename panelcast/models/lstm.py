@@ -4,7 +4,9 @@ Architecture (Hochreiter and Schmidhuber 1997): LSTM(64) returning sequences,
 dropout 0.2, LSTM(32), dropout 0.2, dense(1); mean squared error, Adam
 (Kingma and Ba 2015) with batch 16, up to 100 epochs, the last 10% of samples
 held out for early stopping with patience 10, best weights restored. Gate
-order is input, forget, cell, output; forget biases start at 1.
+order is input, forget, cell, output; forget biases start at 1. Training
+runs in float32 (as such networks usually do); ``loss_and_grads`` works in
+the dtype of the weights, so gradients can be checked in float64.
 """
 
 from __future__ import annotations
@@ -39,13 +41,14 @@ def _lstm_init(rng, n_in, units):
 def _lstm_forward(x, w, u, b):
     batch, steps, _ = x.shape
     units = u.shape[0]
+    dt = w.dtype
     xw = (x.reshape(batch * steps, -1) @ w).reshape(batch, steps, 4 * units) + b
-    h = np.zeros((batch, units))
-    c = np.zeros((batch, units))
-    hs = np.empty((batch, steps, units))
-    h_prev_all = np.empty((batch, steps, units))
-    gates = np.empty((batch, steps, 4 * units))
-    cs = np.empty((batch, steps + 1, units))
+    h = np.zeros((batch, units), dtype=dt)
+    c = np.zeros((batch, units), dtype=dt)
+    hs = np.empty((batch, steps, units), dtype=dt)
+    h_prev_all = np.empty((batch, steps, units), dtype=dt)
+    gates = np.empty((batch, steps, 4 * units), dtype=dt)
+    cs = np.empty((batch, steps + 1, units), dtype=dt)
     cs[:, 0] = 0.0
     for t in range(steps):
         h_prev_all[:, t] = h
@@ -65,9 +68,10 @@ def _lstm_backward(x, dhs, w, u, cache):
     gates, cs, h_prev_all = cache
     batch, steps, _ = x.shape
     units = u.shape[0]
-    dz_all = np.empty((batch, steps, 4 * units))
-    dh_next = np.zeros((batch, units))
-    dc_next = np.zeros((batch, units))
+    dt = w.dtype
+    dz_all = np.empty((batch, steps, 4 * units), dtype=dt)
+    dh_next = np.zeros((batch, units), dtype=dt)
+    dc_next = np.zeros((batch, units), dtype=dt)
     for t in range(steps - 1, -1, -1):
         a = gates[:, t]
         i, f, g, o = (a[:, :units], a[:, units:2 * units], a[:, 2 * units:3 * units], a[:, 3 * units:])
@@ -91,7 +95,7 @@ def _lstm_backward(x, dhs, w, u, cache):
 
 class SequenceNetwork:
     def __init__(self, units=(64, 32), dropout=0.2, learning_rate=1e-3, batch_size=16,
-                 epochs=100, validation_fraction=0.1, patience=10, seed=0, dtype=np.float64):
+                 epochs=100, validation_fraction=0.1, patience=10, seed=0, dtype=np.float32):
         self.units = units
         self.dropout = dropout
         self.learning_rate = learning_rate
@@ -112,8 +116,9 @@ class SequenceNetwork:
         w1, u1, b1, w2, u2, b2, wd, bd = self.weights
         h1, c1 = _lstm_forward(x[:, :, None], w1, u1, b1)
         m1 = None
+        keep = h1.dtype.type(1.0 / (1.0 - self.dropout)) if self.dropout < 1 else h1.dtype.type(0.0)
         if rng is not None and self.dropout > 0:
-            m1 = (rng.random(h1.shape) >= self.dropout) / (1.0 - self.dropout)
+            m1 = (rng.random(h1.shape, dtype=np.float32) >= self.dropout).astype(h1.dtype) * keep
             d1 = h1 * m1
         else:
             d1 = h1
@@ -121,7 +126,7 @@ class SequenceNetwork:
         last = h2[:, -1]
         m2 = None
         if rng is not None and self.dropout > 0:
-            m2 = (rng.random(last.shape) >= self.dropout) / (1.0 - self.dropout)
+            m2 = (rng.random(last.shape, dtype=np.float32) >= self.dropout).astype(last.dtype) * keep
             d2 = last * m2
         else:
             d2 = last
@@ -131,9 +136,9 @@ class SequenceNetwork:
     def loss_and_grads(self, x, y, rng=None):
         w1, u1, b1, w2, u2, b2, wd, bd = self.weights
         out, (x, h1, c1, m1, d1, h2, c2, m2, d2) = self._forward(x, rng)
-        err = out - y
+        err = out - y.astype(out.dtype)
         loss = float(np.mean(err * err))
-        dout = (2.0 / len(y)) * err[:, None]
+        dout = out.dtype.type(2.0 / len(y)) * err[:, None]
         dwd = d2.T @ dout
         dbd = dout.sum(axis=0)
         dd2 = dout @ wd.T
@@ -164,6 +169,7 @@ class SequenceNetwork:
         m = [np.zeros_like(p) for p in self.weights]
         v = [np.zeros_like(p) for p in self.weights]
         beta1, beta2, eps = 0.9, 0.999, 1e-7
+        one = self.dtype(1.0)
         step = 0
         best = (np.inf, [p.copy() for p in self.weights])
         waited = 0
@@ -173,13 +179,13 @@ class SequenceNetwork:
                 idx = order[start:start + self.batch_size]
                 _, grads = self.loss_and_grads(xt[idx], yt[idx], rng)
                 step += 1
-                lr = self.learning_rate * np.sqrt(1 - beta2 ** step) / (1 - beta1 ** step)
+                lr = self.dtype(self.learning_rate * np.sqrt(1 - beta2 ** step) / (1 - beta1 ** step))
                 for k, g in enumerate(grads):
-                    m[k] = beta1 * m[k] + (1 - beta1) * g
-                    v[k] = beta2 * v[k] + (1 - beta2) * g * g
-                    self.weights[k] = (self.weights[k] - lr * m[k] / (np.sqrt(v[k]) + eps)).astype(self.dtype)
+                    m[k] = self.dtype(beta1) * m[k] + self.dtype(1 - beta1) * g
+                    v[k] = self.dtype(beta2) * v[k] + self.dtype(1 - beta2) * g * g
+                    self.weights[k] = self.weights[k] - lr * m[k] / (np.sqrt(v[k]) + self.dtype(eps) * one)
             self.epochs_run = epoch + 1
-            val = float(np.mean((self.predict(xv) - yv) ** 2))
+            val = float(np.mean((self.predict(xv) - yv.astype(float)) ** 2))
             if not np.isfinite(val):
                 break
             if val < best[0]:
