@@ -22,15 +22,17 @@ COMPARISON_COLUMNS = ["state", "model", "best", "mae", "rmse", "mape", "run_id",
 def current_comparison(scores: DataFrame) -> DataFrame:
     """Rows of each region's latest run (latest ``trained_at``, then larger ``run_id``).
 
-    Exact repeated rows are collapsed first, so the window runs over at most
-    runs x families rows per region.
+    Rows that agree on region, model and run are copies, so they are collapsed
+    on those keys after the latest run is picked; both steps share one
+    exchange on the region.
     """
-    rows = scores.select(*COMPARISON_COLUMNS).distinct()
     latest = F.max(F.struct("trained_at", "run_id")).over(Window.partitionBy("state"))
-    return (rows.withColumn("_latest", latest)
+    return (scores.select(*COMPARISON_COLUMNS)
+            .withColumn("_latest", latest)
             .filter(F.col("_latest.run_id") == F.col("run_id"))
             .filter(F.col("_latest.trained_at") == F.col("trained_at"))
-            .drop("_latest"))
+            .drop("_latest")
+            .dropDuplicates(["state", "model", "run_id"]))
 
 
 def current_registry(comparison: DataFrame) -> DataFrame:
