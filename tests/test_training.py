@@ -60,3 +60,23 @@ def test_ramp_is_forecast_close_by_trend_families(spark, small_panel):
     preds = modeling.fit_families(spark, frame, ["SARIMA", "Prophet"]).collect()
     for r in preds:
         assert abs(r.predicted - r.actual) / r.actual < 0.02, (r.model, r.step, r.predicted, r.actual)
+
+
+def test_only_unservable_series_fall_back_and_say_why(spark):
+    cal = read_table(spark, data_dir("sf0.001"), "holiday_calendar")
+    t = np.arange(80)
+    panel = (weekly_series(spark, "Good", d("2021-01-04"), list(100 + t * 1.0))
+             .unionByName(weekly_series(spark, "Short", d("2021-01-04"), list(50 + t[:40] * 0.5)))
+             .unionByName(weekly_series(spark, "Odd", d("2021-01-04"), list(80 + t * 0.2))))
+    # made-up registry rows: one good entry, one family the series is too short for, one unknown family
+    registry = spark.createDataFrame(
+        [("Good", "XGBoost", 1.0, 2.0, 3.0), ("Short", "SARIMA", 1.0, 2.0, 3.0), ("Odd", "Mystery", 1.0, 2.0, 3.0)],
+        "state string, model_used string, mae double, rmse double, mape double")
+    served = training.serve_registered(spark, panel, cal, registry, h=4)
+    rows = served.forecasts.collect()
+    assert len(rows) == 12 and all(r.predicted is not None and r.predicted >= 0 for r in rows)
+    reasons = {r.state: (r.model_used, r.fallback_reason) for r in served.fallbacks.collect()}
+    assert reasons == {"Short": ("XGBoost (fallback)", "too_short"),
+                       "Odd": ("XGBoost (fallback)", "unknown_model:Mystery")}
+    good = [r for r in rows if r.state == "Good"]
+    assert {r.model_used for r in good} == {"XGBoost"} and {r.mape for r in good} == {3.0}
