@@ -19,6 +19,7 @@ from panelcast.operators.features import feature_table, holiday_flags, impute_fe
 from panelcast.operators.panel import by_state
 from panelcast.operators.serving import horizon_dates, last_rows
 from panelcast.operators.splits import is_eligible
+from panelcast.session import ship_to_workers
 
 GROUP_COLUMNS = ["state", "model", "week_start", "value", "role", *FEATURE_COLUMNS]
 
@@ -29,6 +30,11 @@ def _grouped(lstm_options: dict | None):
     return fit_group
 
 
+def _ship(spark: SparkSession) -> None:
+    import panelcast
+    ship_to_workers(spark, panelcast)
+
+
 def fit_partitions(spark: SparkSession) -> int:
     """Partition count for fitting: CPU-heavy, byte-light groups need many tasks."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -68,6 +74,7 @@ def fit_families(spark: SparkSession, frame: DataFrame, families: list[str] | No
                  lstm_options: dict | None = None) -> DataFrame:
     """One prediction row per series, family and target week (``OUTPUT_SCHEMA``)."""
     families = families or MODEL_FAMILIES
+    _ship(spark)
     exploded = (frame.withColumn("model", F.explode(F.array(*[F.lit(f) for f in families])))
                 .select(*GROUP_COLUMNS))
     keyed = exploded.repartition(fit_partitions(spark), "state", "model")
@@ -78,6 +85,7 @@ def fit_families(spark: SparkSession, frame: DataFrame, families: list[str] | No
 def fit_family_per_series(spark: SparkSession, frame: DataFrame, model_by_state: DataFrame,
                           lstm_options: dict | None = None) -> DataFrame:
     """Fit each series with its own family, given as ``model_by_state (state, model)``."""
+    _ship(spark)
     keyed = (frame.join(model_by_state, "state", "inner").select(*GROUP_COLUMNS)
              .repartition(fit_partitions(spark), "state", "model"))
     return keyed.groupBy("state", "model").applyInPandas(

@@ -68,3 +68,30 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_to_workers(spark: SparkSession, package) -> None:
+    """Make ``package`` importable in the Python workers of this application.
+
+    Grouped pandas functions run in Python workers that do not share the
+    driver's import path. The package folder is zipped on the driver once
+    per application and added with ``addPyFile``; Spark then serves the
+    archive to every executor, like ``--py-files``.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    folder = os.path.dirname(os.path.abspath(package.__file__))
+    key = (spark.sparkContext.applicationId, folder)
+    if key in _SHIPPED:
+        return
+    staging = tempfile.mkdtemp(prefix="panelcast-code-")
+    name = os.path.basename(folder)
+    archive = shutil.make_archive(os.path.join(staging, name), "zip",
+                                  root_dir=os.path.dirname(folder), base_dir=name)
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -128,6 +128,9 @@ def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def read_workbooks(spark: SparkSession, folder: str, file_glob: str = "*.xlsx") -> DataFrame:
     """Every data row of every workbook under ``folder`` whose name matches ``file_glob``."""
+    import panelcast
+    from panelcast.session import ship_to_workers
+    ship_to_workers(spark, panelcast)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", file_glob)
              .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
     return files.mapInPandas(_read_batches, schema=WORKBOOK_ROW_SCHEMA)
