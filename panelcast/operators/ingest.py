@@ -53,6 +53,24 @@ def classify_rows(rows: DataFrame, uploads: DataFrame) -> DataFrame:
             .select(*RAW_COLUMNS, "obs_date", "value", "reason"))
 
 
+def for_storage(classified: DataFrame) -> DataFrame:
+    """Classified rows laid out for one write partitioned by ``outcome``.
+
+    Kept rows keep only their typed values and quarantined rows only their raw
+    text (NULLs cost next to nothing in Parquet), so the stored volume stays
+    close to the input's.
+    """
+    kept = F.col("reason").isNull()
+    return classified.select(
+        "state",
+        *[F.when(~kept, F.col(c)).alias(c) for c in ("sale_date", "total", "category")],
+        "upload_id",
+        F.when(kept, F.col("obs_date")).alias("obs_date"),
+        F.when(kept, F.col("value")).alias("value"),
+        "reason",
+        F.when(kept, F.lit("kept")).otherwise(F.lit("quarantined")).alias("outcome"))
+
+
 def clean_observations(classified: DataFrame) -> DataFrame:
     """Kept rows as typed observations; repeats, zeros and negatives all stay."""
     return classified.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)

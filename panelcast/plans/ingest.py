@@ -27,13 +27,11 @@ def run_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> IngestOutput
 
     The output is one dataset partitioned by ``outcome``: ``outcome=kept`` is
     the observations table and ``outcome=quarantined`` the quarantine, so each
-    reader prunes to its own folder.
+    reader prunes to its own folder; every cell is parsed exactly once.
     """
     rows = read_table(spark, data_dir, "workbook_rows")
     uploads = read_table(spark, data_dir, "uploads")
-    classified = ops.classify_rows(rows, uploads).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("quarantined")))
-    write_parquet(classified, out_dir, partition_by=["outcome"])
+    write_parquet(ops.for_storage(ops.classify_rows(rows, uploads)), out_dir, partition_by=["outcome"])
     stored = read_parquet(spark, out_dir, INGESTED_SCHEMA)
     clean = ops.clean_observations(stored.filter(F.col("outcome") == "kept"))
     rejects = ops.quarantined_rows(stored.filter(F.col("outcome") == "quarantined"))

@@ -61,8 +61,7 @@ def start_ingest_stream(spark: SparkSession, rows_folder: str, uploads: DataFram
                         file_glob: str | None = None):
     """Start the ingest stream over the workbook-row files of ``rows_folder``; returns the query."""
     rows = _source(spark, rows_folder, SCHEMAS["workbook_rows"], max_files, file_glob)
-    classified = ingest_ops.classify_rows(rows, uploads).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("quarantined")))
+    classified = ingest_ops.for_storage(ingest_ops.classify_rows(rows, uploads))
     writer = (classified.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", out_dir)
               .partitionBy("outcome"))
