@@ -31,15 +31,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their snapshots and streaming checkpoints below it, so it must
-    be on storage every executor can reach.
+    be on storage every executor can reach. When it is not set, a folder under
+    the session's warehouse directory (also shared storage on a cluster) is
+    used instead.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store prefix) before running jobs")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/panelcast-work"
     return base.rstrip("/")
 
 
