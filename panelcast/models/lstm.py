@@ -39,57 +39,60 @@ def _lstm_init(rng, n_in, units):
 
 
 def _lstm_forward(x, w, u, b):
-    batch, steps, _ = x.shape
+    """One LSTM layer over a time-major input ``x`` of shape (steps, batch, features)."""
+    steps, batch, _ = x.shape
     units = u.shape[0]
     dt = w.dtype
-    xw = (x.reshape(batch * steps, -1) @ w).reshape(batch, steps, 4 * units) + b
+    xw = (x.reshape(steps * batch, -1) @ w).reshape(steps, batch, 4 * units) + b
     h = np.zeros((batch, units), dtype=dt)
     c = np.zeros((batch, units), dtype=dt)
-    hs = np.empty((batch, steps, units), dtype=dt)
-    h_prev_all = np.empty((batch, steps, units), dtype=dt)
-    gates = np.empty((batch, steps, 4 * units), dtype=dt)
-    cs = np.empty((batch, steps + 1, units), dtype=dt)
-    cs[:, 0] = 0.0
+    hs = np.empty((steps, batch, units), dtype=dt)
+    h_prev_all = np.empty((steps, batch, units), dtype=dt)
+    gates = np.empty((steps, batch, 4 * units), dtype=dt)
+    cs = np.empty((steps + 1, batch, units), dtype=dt)
+    cs[0] = 0.0
     for t in range(steps):
-        h_prev_all[:, t] = h
-        z = xw[:, t] + h @ u
-        a = gates[:, t]
+        h_prev_all[t] = h
+        z = xw[t] + h @ u
+        a = gates[t]
         a[:, :2 * units] = _sigmoid(z[:, :2 * units])
         a[:, 2 * units:3 * units] = np.tanh(z[:, 2 * units:3 * units])
         a[:, 3 * units:] = _sigmoid(z[:, 3 * units:])
         c = a[:, units:2 * units] * c + a[:, :units] * a[:, 2 * units:3 * units]
-        cs[:, t + 1] = c
+        cs[t + 1] = c
         h = a[:, 3 * units:] * np.tanh(c)
-        hs[:, t] = h
+        hs[t] = h
     return hs, (gates, cs, h_prev_all)
 
 
 def _lstm_backward(x, dhs, w, u, cache):
+    """Gradients of one layer; ``x`` and ``dhs`` are time-major like the forward pass."""
     gates, cs, h_prev_all = cache
-    batch, steps, _ = x.shape
+    steps, batch, _ = x.shape
     units = u.shape[0]
     dt = w.dtype
-    dz_all = np.empty((batch, steps, 4 * units), dtype=dt)
+    dz_all = np.empty((steps, batch, 4 * units), dtype=dt)
     dh_next = np.zeros((batch, units), dtype=dt)
     dc_next = np.zeros((batch, units), dtype=dt)
+    u_t = np.ascontiguousarray(u.T)
     for t in range(steps - 1, -1, -1):
-        a = gates[:, t]
+        a = gates[t]
         i, f, g, o = (a[:, :units], a[:, units:2 * units], a[:, 2 * units:3 * units], a[:, 3 * units:])
-        tc = np.tanh(cs[:, t + 1])
-        dh = dhs[:, t] + dh_next
+        tc = np.tanh(cs[t + 1])
+        dh = dhs[t] + dh_next
         dc = dh * o * (1.0 - tc * tc) + dc_next
-        dz = dz_all[:, t]
+        dz = dz_all[t]
         dz[:, :units] = dc * g * i * (1.0 - i)
-        dz[:, units:2 * units] = dc * cs[:, t] * f * (1.0 - f)
+        dz[:, units:2 * units] = dc * cs[t] * f * (1.0 - f)
         dz[:, 2 * units:3 * units] = dc * i * (1.0 - g * g)
         dz[:, 3 * units:] = dh * tc * o * (1.0 - o)
-        dh_next = dz @ u.T
+        dh_next = dz @ u_t
         dc_next = dc * f
-    flat_dz = dz_all.reshape(batch * steps, 4 * units)
-    dw = x.reshape(batch * steps, -1).T @ flat_dz
-    du = h_prev_all.reshape(batch * steps, units).T @ flat_dz
+    flat_dz = dz_all.reshape(steps * batch, 4 * units)
+    dw = x.reshape(steps * batch, -1).T @ flat_dz
+    du = h_prev_all.reshape(steps * batch, units).T @ flat_dz
     db = flat_dz.sum(axis=0)
-    dx = (flat_dz @ w.T).reshape(batch, steps, -1)
+    dx = (flat_dz @ w.T).reshape(steps, batch, -1)
     return dx, dw, du, db
 
 
@@ -114,7 +117,8 @@ class SequenceNetwork:
     # -- forward and backward ------------------------------------------------
     def _forward(self, x, rng=None):
         w1, u1, b1, w2, u2, b2, wd, bd = self.weights
-        h1, c1 = _lstm_forward(x[:, :, None], w1, u1, b1)
+        x = np.ascontiguousarray(x.T)[:, :, None]  # (steps, batch, 1)
+        h1, c1 = _lstm_forward(x, w1, u1, b1)
         m1 = None
         keep = h1.dtype.type(1.0 / (1.0 - self.dropout)) if self.dropout < 1 else h1.dtype.type(0.0)
         if rng is not None and self.dropout > 0:
@@ -123,7 +127,7 @@ class SequenceNetwork:
         else:
             d1 = h1
         h2, c2 = _lstm_forward(d1, w2, u2, b2)
-        last = h2[:, -1]
+        last = h2[-1]
         m2 = None
         if rng is not None and self.dropout > 0:
             m2 = (rng.random(last.shape, dtype=np.float32) >= self.dropout).astype(last.dtype) * keep
@@ -144,10 +148,10 @@ class SequenceNetwork:
         dd2 = dout @ wd.T
         dlast = dd2 * m2 if m2 is not None else dd2
         dh2 = np.zeros_like(h2)
-        dh2[:, -1] = dlast
+        dh2[-1] = dlast
         dd1, dw2, du2, db2 = _lstm_backward(d1, dh2, w2, u2, c2)
         dh1 = dd1 * m1 if m1 is not None else dd1
-        _, dw1, du1, db1 = _lstm_backward(x[:, :, None], dh1, w1, u1, c1)
+        _, dw1, du1, db1 = _lstm_backward(x, dh1, w1, u1, c1)
         return loss, [dw1, du1, db1, dw2, du2, db2, dwd, dbd]
 
     def predict(self, x) -> np.ndarray:
