@@ -173,3 +173,17 @@ def test_next_window_features_match_the_short_history_rules():
     ramp = list(range(1, 41))
     f = next_window_features(ramp)
     assert f[:3] == [40.0, 37.0, 28.0] and f[3] == 38.5 and f[5] == 36.5
+
+
+def test_first_recursive_step_uses_the_next_step_features(spark):
+    from panelcast.config import WINDOW_FEATURES
+    from panelcast.operators.features import next_step_rows
+    from panelcast.plans import inputs
+    from tests.conftest import data_dir
+
+    panel = inputs.weekly_panel(spark, data_dir("sf0.001"))
+    expected = {r.state: [r[c] for c in WINDOW_FEATURES] for r in next_step_rows(panel).collect()}
+    series = panel.toPandas().sort_values(["state", "week_start"]).groupby("state")["value"].apply(list)
+    assert set(series.index) == set(expected)
+    for state, values in series.items():
+        assert np.allclose(next_window_features(values), expected[state], rtol=1e-9, atol=1e-6), state
