@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from panelcast.config import MAX_HORIZON
+from panelcast.config import BROADCAST_MAX_ROWS, MAX_HORIZON
 from panelcast.functions.parsing import parse_sale_date, parse_total
-from panelcast.operators.joins import lookup_join
+from panelcast.operators.joins import has_at_most, lookup_join
+from panelcast.session import materialize
 
 RAW_COLUMNS = ["state", "sale_date", "total", "category", "upload_id"]
 CLEAN_COLUMNS = ["state", "obs_date", "value", "upload_id"]
@@ -32,15 +33,35 @@ def upload_acceptance(uploads: DataFrame) -> DataFrame:
     return uploads.withColumn("accepted", F.coalesce(name_ok & weeks_ok, F.lit(False)))
 
 
-def classify_rows(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+def sale_date_dictionary(rows: DataFrame, max_entries: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
+    """Each distinct sale_date text parsed once, or None when there are too many.
+
+    Date texts repeat heavily (a few forms of each calendar day), so parsing
+    the distinct texts and broadcasting the result replaces a regex and a date
+    parse per row with a hash lookup. The dictionary is checkpointed, and it
+    is only used when its size is proven within the broadcast bound.
+    """
+    texts = rows.select("sale_date").filter(F.col("sale_date").isNotNull()).distinct()
+    dictionary = materialize(texts.withColumn("_parsed_date", parse_sale_date(F.col("sale_date"))))
+    return F.broadcast(dictionary) if has_at_most(dictionary, max_entries) else None
+
+
+def _with_obs_date(df: DataFrame, dates: DataFrame | None) -> DataFrame:
+    if dates is None:
+        return df.withColumn("_parsed_date", parse_sale_date(F.col("sale_date")))
+    return df.join(dates, "sale_date", "left")
+
+
+def classify_rows(rows: DataFrame, uploads: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Every workbook row with its parsed date and amount and a drop ``reason``.
 
     ``reason`` is NULL for rows that are kept. Rows whose upload is unknown
-    count as rows of a rejected upload.
+    count as rows of a rejected upload. ``dates`` is an optional
+    ``sale_date_dictionary``; without it each row's date is parsed in place.
     """
     accepted = upload_acceptance(uploads).select("upload_id", "accepted")
-    joined = lookup_join(rows.select(*RAW_COLUMNS), accepted, ["upload_id"], "left")
-    obs_date = parse_sale_date(F.col("sale_date"))
+    joined = _with_obs_date(lookup_join(rows.select(*RAW_COLUMNS), accepted, ["upload_id"], "left"), dates)
+    obs_date = F.col("_parsed_date")
     value = parse_total(F.col("total"))
     reason = (F.when(~F.coalesce(F.col("accepted"), F.lit(False)), F.lit(REJECTED_UPLOAD))
                .when(F.col("state").isNull(), F.lit(MISSING_STATE))
@@ -81,12 +102,12 @@ def quarantined_rows(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
 
 
-def ingest(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+def ingest(rows: DataFrame, uploads: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Clean observations of accepted uploads (lazy; nothing is written)."""
-    return clean_observations(classify_rows(rows, uploads))
+    return clean_observations(classify_rows(rows, uploads, dates))
 
 
-def parsed_rows(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+def parsed_rows(rows: DataFrame, uploads: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Rows of accepted uploads that name a region, with parsed date and amount.
 
     A cell that does not parse is left NULL here rather than filtered: a
@@ -98,18 +119,18 @@ def parsed_rows(rows: DataFrame, uploads: DataFrame) -> DataFrame:
     """
     accepted = upload_acceptance(uploads).filter(F.col("accepted")).select("upload_id")
     kept_uploads = lookup_join(rows.select(*RAW_COLUMNS), accepted, ["upload_id"], "left_semi")
-    return (kept_uploads.filter(F.col("state").isNotNull())
-            .select("state", parse_sale_date(F.col("sale_date")).alias("obs_date"),
-                    parse_total(F.col("total")).alias("value"), "upload_id"))
+    with_dates = _with_obs_date(kept_uploads.filter(F.col("state").isNotNull()), dates)
+    return with_dates.select("state", F.col("_parsed_date").alias("obs_date"),
+                             parse_total(F.col("total")).alias("value"), "upload_id")
 
 
-def upload_quality(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+def upload_quality(rows: DataFrame, uploads: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Per upload: accepted flag and rows read, kept and dropped.
 
     Counts are pre-aggregated per upload before they meet the uploads table,
     so an upload holding most rows costs no more than any other.
     """
-    classified = classify_rows(rows, uploads)
+    classified = classify_rows(rows, uploads, dates)
     counts = (classified.groupBy("upload_id")
               .agg(F.count(F.lit(1)).alias("rows_read"),
                    F.count_if(F.col("reason").isNull()).alias("rows_kept")))

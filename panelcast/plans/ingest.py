@@ -31,7 +31,8 @@ def run_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> IngestOutput
     """
     rows = read_table(spark, data_dir, "workbook_rows")
     uploads = read_table(spark, data_dir, "uploads")
-    write_parquet(ops.for_storage(ops.classify_rows(rows, uploads)), out_dir, partition_by=["outcome"])
+    dates = ops.sale_date_dictionary(rows)
+    write_parquet(ops.for_storage(ops.classify_rows(rows, uploads, dates)), out_dir, partition_by=["outcome"])
     stored = read_parquet(spark, out_dir, INGESTED_SCHEMA)
     clean = ops.clean_observations(stored.filter(F.col("outcome") == "kept"))
     rejects = ops.quarantined_rows(stored.filter(F.col("outcome") == "quarantined"))
@@ -49,7 +50,8 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.upload_quality(read_table(spark, data_dir, "workbook_rows"), read_table(spark, data_dir, "uploads"))
+    rows = read_table(spark, data_dir, "workbook_rows")
+    return ops.upload_quality(rows, read_table(spark, data_dir, "uploads"), ops.sale_date_dictionary(rows))
 
 
 def parse_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +70,5 @@ def weekly_totals_as_of(spark: SparkSession, data_dir: str, as_of: str = "2023-0
     """
     uploads = read_table(spark, data_dir, "uploads").filter(
         F.col("uploaded_at") <= F.lit(as_of).cast("timestamp_ntz"))
-    return panel_ops.weekly_totals(ops.parsed_rows(read_table(spark, data_dir, "workbook_rows"), uploads))
+    rows = read_table(spark, data_dir, "workbook_rows")
+    return panel_ops.weekly_totals(ops.parsed_rows(rows, uploads, ops.sale_date_dictionary(rows)))

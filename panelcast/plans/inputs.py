@@ -12,12 +12,19 @@ from panelcast.operators import features, ingest, panel, registry, splits
 from panelcast.sources.tables import read_table
 
 
+def sale_dates(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The parsed dictionary of distinct sale_date texts (None when too large to broadcast)."""
+    return ingest.sale_date_dictionary(read_table(spark, data_dir, "workbook_rows"))
+
+
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.ingest(read_table(spark, data_dir, "workbook_rows"), read_table(spark, data_dir, "uploads"))
+    return ingest.ingest(read_table(spark, data_dir, "workbook_rows"), read_table(spark, data_dir, "uploads"),
+                         sale_dates(spark, data_dir))
 
 
 def parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.parsed_rows(read_table(spark, data_dir, "workbook_rows"), read_table(spark, data_dir, "uploads"))
+    return ingest.parsed_rows(read_table(spark, data_dir, "workbook_rows"), read_table(spark, data_dir, "uploads"),
+                              sale_dates(spark, data_dir))
 
 
 def weekly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -241,7 +241,7 @@ def upload_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelcast.operators import ingest as ingest_ops, panel as panel_ops
     rows = read_table(spark, data_dir, "workbook_rows")
     uploads = upload_acceptance(read_table(spark, data_dir, "uploads")).filter("accepted")
-    obs = ingest_ops.parsed_rows(rows, uploads)
+    obs = ingest_ops.parsed_rows(rows, uploads, ingest_ops.sale_date_dictionary(rows))
     keyed = obs.withColumn("state", F.concat_ws(_SEP, F.col("upload_id").cast("string"), F.col("state")))
     panel = panel_ops.weekly_panel(panel_ops.weekly_totals(keyed))
     calendar = inputs.calendar(spark, data_dir)
