@@ -38,6 +38,7 @@ JOBS = {
     "fit_trend_seasonal": models.fit_trend_seasonal,
     "fit_boosted_trees": models.fit_boosted_trees,
     "fit_lstm": models.fit_lstm,
+    "holdout_error_by_step": models.holdout_error_by_step,
     "train_all_models": training.train_all_models,
     "forecast_all_series": training.forecast_all_series,
     "refresh_models": training.refresh_models,

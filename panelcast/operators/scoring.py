@@ -92,3 +92,21 @@ def select_best_model(metrics: DataFrame) -> DataFrame:
         round2(F.col("mape")).asc_nulls_last(), model_priority(F.col("model")), F.col("model"))
     best = (F.row_number().over(order) == 1) & F.col("mape").isNotNull()
     return metrics.withColumn("best", best)
+
+
+def error_by_step(predictions: DataFrame) -> DataFrame:
+    """Holdout error per model family and forecast step, pooled over series.
+
+    ``mape`` is 100 times the mean of |actual - predicted| / |actual| over the
+    rows whose actual is not zero, ``mae`` the mean absolute error; failed
+    predictions (NULL) are left out and counted in ``n_failed``. Shows how
+    accuracy decays as forecasts reach further ahead.
+    """
+    ok = F.col("predicted").isNotNull()
+    err = F.abs(F.col("actual") - F.col("predicted"))
+    nonzero = ok & (F.col("actual") != 0)
+    return (predictions.groupBy("model", "step").agg(
+        F.count_if(ok).alias("n_series"),
+        F.count_if(~ok).alias("n_failed"),
+        round2(F.avg(F.when(ok, err))).alias("mae"),
+        round2(100 * F.avg(F.when(nonzero, err / F.abs(F.col("actual"))))).alias("mape")))

@@ -139,3 +139,23 @@ def test_skipped_year_gives_null_growth(spark):
     got = {(r.state, r.year): r.growth_pct for r in reports.yoy_growth(p).collect()}
     assert got[("A", 2021)] == 50.0 and got[("A", 2022)] == -20.0
     assert got[("B", 2021)] is None and got[("B", 2022)] is None
+
+
+def test_error_by_step_matches_a_direct_computation(spark):
+    import pandas as pd
+    # made-up holdout predictions, including a zero actual and a failed fit
+    rows = [("A", "m1", 1, 100.0, 90.0), ("B", "m1", 1, 0.0, 5.0), ("C", "m1", 1, 50.0, None),
+            ("A", "m1", 2, 200.0, 260.0), ("B", "m1", 2, 40.0, 30.0), ("A", "m2", 1, 10.0, 10.0)]
+    df = spark.createDataFrame([(s, m, st, None, a, p) for s, m, st, a, p in rows],
+                               "state string, model string, step int, week_start date, actual double, predicted double")
+    got = {(r.model, r.step): r for r in scoring.error_by_step(df).collect()}
+    frame = pd.DataFrame(rows, columns=["state", "model", "step", "actual", "predicted"])
+    for (model, step), g in frame.groupby(["model", "step"]):
+        ok = g.dropna(subset=["predicted"])
+        err = (ok["actual"] - ok["predicted"]).abs()
+        nz = ok["actual"] != 0
+        r = got[(model, step)]
+        assert r.n_series == len(ok) and r.n_failed == len(g) - len(ok)
+        assert r.mae == round(err.mean() + 1e-12, 2)
+        expected_mape = round(100 * (err[nz] / ok["actual"][nz].abs()).mean() + 1e-12, 2) if nz.any() else None
+        assert r.mape == expected_mape
