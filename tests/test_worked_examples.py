@@ -159,3 +159,11 @@ def test_error_by_step_matches_a_direct_computation(spark):
         assert r.mae == round(err.mean() + 1e-12, 2)
         expected_mape = round(100 * (err[nz] / ok["actual"][nz].abs()).mean() + 1e-12, 2) if nz.any() else None
         assert r.mape == expected_mape
+
+
+def test_select_series_matches_exactly_and_reports_missing_keys(spark):
+    p = (weekly_series(spark, "North Bay", d("2024-01-01"), [1.0, 2.0])
+         .unionByName(weekly_series(spark, "north bay", d("2024-01-01"), [3.0])))
+    sel = splits.select_series(spark, p, ["North Bay", "North Bay", "NORTH BAY", "Nowhere"])
+    assert sorted(r.value for r in sel.rows.collect()) == [1.0, 2.0]
+    assert sorted(r.state for r in sel.missing_keys.collect()) == ["NORTH BAY", "Nowhere"]
