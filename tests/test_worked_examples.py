@@ -167,3 +167,14 @@ def test_select_series_matches_exactly_and_reports_missing_keys(spark):
     sel = splits.select_series(spark, p, ["North Bay", "North Bay", "NORTH BAY", "Nowhere"])
     assert sorted(r.value for r in sel.rows.collect()) == [1.0, 2.0]
     assert sorted(r.state for r in sel.missing_keys.collect()) == ["NORTH BAY", "Nowhere"]
+
+
+def test_match_models_pairs_exact_keys_and_lists_registered_keys_without_data(spark):
+    from panelcast.operators import registry
+    p = (weekly_series(spark, "A", d("2024-01-01"), [1.0])
+         .unionByName(weekly_series(spark, "B ", d("2024-01-01"), [1.0])))
+    reg = spark.createDataFrame([("A", "LSTM"), ("B", "SARIMA")], "state string, model_used string")
+    out = registry.match_models(p, reg)
+    assert {(r.state, r.model_used, r.status) for r in out.matches.collect()} == {("A", "LSTM", "ok"),
+                                                                                ("B ", None, "no_model")}
+    assert [r.state for r in out.registered_without_data.collect()] == ["B"]
