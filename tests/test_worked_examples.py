@@ -178,3 +178,19 @@ def test_match_models_pairs_exact_keys_and_lists_registered_keys_without_data(sp
     assert {(r.state, r.model_used, r.status) for r in out.matches.collect()} == {("A", "LSTM", "ok"),
                                                                                 ("B ", None, "no_model")}
     assert [r.state for r in out.registered_without_data.collect()] == ["B"]
+
+
+def test_as_of_after_every_upload_equals_weekly_totals(spark):
+    from panelcast.plans import ingest as ingest_jobs, panel as panel_jobs
+    from tests.compare import assert_same_rows, rows_of_spark
+    folder = data_dir("odd")
+    late = ingest_jobs.weekly_totals_as_of(spark, folder, as_of="2100-01-01 00:00:00")
+    assert_same_rows(rows_of_spark(late), rows_of_spark(panel_jobs.weekly_totals(spark, folder)), "as of")
+
+
+def test_shorter_horizons_are_prefixes(spark):
+    from panelcast.operators.serving import future_dates
+    p = weekly_series(spark, "A", d("2024-01-01"), [1.0, 2.0, 3.0])
+    four = {(r.week_number, r.week_start) for r in future_dates(p, 4).collect()}
+    eight = {(r.week_number, r.week_start) for r in future_dates(p, 8).collect()}
+    assert four == {x for x in eight if x[0] <= 4} and len(eight) == 8
