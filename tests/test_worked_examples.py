@@ -194,3 +194,18 @@ def test_shorter_horizons_are_prefixes(spark):
     four = {(r.week_number, r.week_start) for r in future_dates(p, 4).collect()}
     eight = {(r.week_number, r.week_start) for r in future_dates(p, 8).collect()}
     assert four == {x for x in eight if x[0] <= 4} and len(eight) == 8
+
+
+def test_log_histogram_of_constant_values_uses_bin_one(spark):
+    p = weekly_series(spark, "C", d("2024-01-01"), [5.0, 5.0, 5.0, -1.0, -3.0])
+    rows = sorted(reports.log_histogram(spark, p).collect(), key=lambda r: r.bin)
+    lo = math.log1p(5.0)
+    assert len(rows) == 60 and rows[0].n == 3 and all(r.n == 0 for r in rows[1:])
+    assert all(math.isclose(r.lower, lo) and math.isclose(r.upper, lo) for r in rows)
+
+
+def test_log_histogram_puts_the_maximum_in_the_last_bin(spark):
+    p = weekly_series(spark, "R", d("2024-01-01"), [0.0, 10.0, 100.0, 1000.0])
+    rows = {r.bin: r for r in reports.log_histogram(spark, p).collect()}
+    assert sum(r.n for r in rows.values()) == 4 and rows[1].n == 1 and rows[60].n == 1
+    assert math.isclose(rows[60].upper, math.log1p(1000.0))
