@@ -209,3 +209,20 @@ def test_log_histogram_puts_the_maximum_in_the_last_bin(spark):
     rows = {r.bin: r for r in reports.log_histogram(spark, p).collect()}
     assert sum(r.n for r in rows.values()) == 4 and rows[1].n == 1 and rows[60].n == 1
     assert math.isclose(rows[60].upper, math.log1p(1000.0))
+
+
+def test_request_paths_resolve_by_the_slug_rules(spark):
+    import datetime as dt2
+    from panelcast.operators import registry
+    keys = spark.createDataFrame([("Lake Ostsel 000003",), ("lake-ostsel 000003",), ("Ûpper Vale",)], "state string")
+    t = dt2.datetime(2023, 1, 1)
+    # made-up request log entries covering each rule
+    reqs = [(1, t, "lake-ostsel-000003", None), (2, t, "LAKE-OSTSEL-000003", 4), (3, t, " lake-ostsel-000003", None),
+            (4, t, "lake-ostsel-000003/", None), (5, t, None, None), (6, t, "", None),
+            (7, t, "lake-ostsel-000003", 27), (8, t, "ûpper-vale", 0), (9, t, "ûpper-vale", 26)]
+    df = spark.createDataFrame(reqs, "request_id bigint, received_at timestamp_ntz, state_path string, weeks int")
+    got = {r.request_id: (r.state, r.weeks_used, r.status) for r in registry.resolve_requests(df, keys).collect()}
+    smallest = "Lake Ostsel 000003"
+    assert got == {1: (smallest, 8, "ok"), 2: (smallest, 4, "ok"), 3: (None, 8, "not_found"),
+                   4: (None, 8, "not_found"), 5: (None, 8, "not_found"), 6: (None, 8, "not_found"),
+                   7: (None, 27, "bad_weeks"), 8: (None, 0, "bad_weeks"), 9: ("Ûpper Vale", 26, "ok")}
