@@ -226,3 +226,26 @@ def test_request_paths_resolve_by_the_slug_rules(spark):
     assert got == {1: (smallest, 8, "ok"), 2: (smallest, 4, "ok"), 3: (None, 8, "not_found"),
                    4: (None, 8, "not_found"), 5: (None, 8, "not_found"), 6: (None, 8, "not_found"),
                    7: (None, 27, "bad_weeks"), 8: (None, 0, "bad_weeks"), 9: ("Ûpper Vale", 26, "ok")}
+
+
+def test_registry_rules_for_runs_copies_and_winners(spark):
+    import datetime as dt2
+    from panelcast.operators import registry
+    t1, t2 = dt2.datetime(2022, 1, 1), dt2.datetime(2023, 1, 1)
+    # made-up comparison rows of several training runs
+    rows = [
+        ("A", "SARIMA", True, 1.0, 1.0, 10.0, 1, t1),       # older run of A
+        ("A", "LSTM", False, 1.0, 1.0, 5.0, 2, t2),         # latest run of A: no row flagged best
+        ("A", "XGBoost", False, 1.0, 1.0, 5.0, 2, t2),
+        ("A", "XGBoost", False, 1.0, 1.0, 5.0, 2, t2),      # an exact copy
+        ("B", "Prophet", True, 1.0, 1.0, 8.0, 3, t2),       # same time, larger run id wins
+        ("B", "LSTM", True, 1.0, 1.0, 7.0, 3, t2),          # several flagged best
+        ("B", "SARIMA", True, 1.0, 1.0, 1.0, 2, t2),
+    ]
+    scores = spark.createDataFrame(rows, "state string, model string, best boolean, mae double, rmse double, "
+                                         "mape double, run_id bigint, trained_at timestamp_ntz")
+    comparison = registry.current_comparison(scores)
+    assert sorted((r.state, r.model, r.run_id) for r in comparison.collect()) == [
+        ("A", "LSTM", 2), ("A", "XGBoost", 2), ("B", "LSTM", 3), ("B", "Prophet", 3)]
+    winners = {r.state: r.model_used for r in registry.current_registry(comparison).collect()}
+    assert winners == {"A": "XGBoost", "B": "LSTM"}
