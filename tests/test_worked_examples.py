@@ -249,3 +249,24 @@ def test_registry_rules_for_runs_copies_and_winners(spark):
         ("A", "LSTM", 2), ("A", "XGBoost", 2), ("B", "LSTM", 3), ("B", "Prophet", 3)]
     winners = {r.state: r.model_used for r in registry.current_registry(comparison).collect()}
     assert winners == {"A": "XGBoost", "B": "LSTM"}
+
+
+def test_upload_quality_counts_empty_and_rejected_uploads(spark):
+    import datetime as dt2
+    from panelcast.operators import ingest
+    t = dt2.datetime(2023, 1, 1)
+    uploads = spark.createDataFrame(
+        [(1, "a.xlsx", t, None, False), (2, "b.XLSX", t, None, False), (3, "c.xls", t, 30, False), (4, "d.xls", t, 26, True)],
+        "upload_id bigint, file_name string, uploaded_at timestamp_ntz, weeks int, retrain boolean")
+    # made-up workbook rows: good, bad date, bad total, missing region, and a row of an unknown upload
+    rows = spark.createDataFrame(
+        [("X", "2024-01-05", "1", None, 1), ("X", "31-02-2024", "1", None, 1), ("X", "2024-01-05", "1,0", None, 1),
+         (None, "2024-01-05", "1", None, 1), ("X", "2024-01-05", "1", None, 2), ("X", "2024-01-05", "1", None, 3),
+         ("X", "2024-01-05", "1", None, 9)],
+        "state string, sale_date string, total string, category string, upload_id bigint")
+    got = {r.upload_id: (r.accepted, r.rows_read, r.rows_kept, r.rows_dropped)
+           for r in ingest.upload_quality(rows, uploads).collect()}
+    assert got == {1: (True, 4, 1, 3), 2: (False, 1, 0, 1), 3: (False, 1, 0, 1), 4: (True, 0, 0, 0)}
+    reasons = sorted(r.reason for r in ingest.quarantined_rows(ingest.classify_rows(rows, uploads)).collect())
+    assert reasons == ["bad_date", "bad_total", "missing_state", "rejected_upload", "rejected_upload",
+                       "rejected_upload"]
