@@ -270,3 +270,16 @@ def test_upload_quality_counts_empty_and_rejected_uploads(spark):
     reasons = sorted(r.reason for r in ingest.quarantined_rows(ingest.classify_rows(rows, uploads)).collect())
     assert reasons == ["bad_date", "bad_total", "missing_state", "rejected_upload", "rejected_upload",
                        "rejected_upload"]
+
+
+def test_minmax_scale_rules(spark):
+    flat = weekly_series(spark, "Flat", d("2024-01-01"), [4.0] * 10 + [9.0, 1.0])
+    tiny = weekly_series(spark, "Tiny", d("2024-01-01"), [1.0, 2.0, 3.0])
+    ramp = weekly_series(spark, "Ramp", d("2024-01-01"), [float(v) for v in range(20)])
+    scaled = features.minmax_scale(splits.holdout_split(flat.unionByName(tiny).unionByName(ramp))).collect()
+    assert {r.state for r in scaled} == {"Flat", "Ramp"}
+    for r in scaled:
+        assert math.isclose(r.scaled * r.train_range + r.train_min, r.value)
+        if r.state == "Flat":
+            assert r.train_range == 1.0 and r.train_min == 4.0
+    assert max(r.scaled for r in scaled if r.state == "Ramp") > 1.0
