@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from panelcast.llm import host_rules, license_scan, line_spread, mixing, phrase_index, simhash
+from panelcast.llm import (
+    host_rules, license_scan, line_spread, masked_lm, mixing, phrase_index, quality_classifier, simhash)
 from panelcast.llm.text import document_key, plain_words, read_corpus_table
 from panelcast.session import materialize
 
 #: Sources weigh these in turn and share this many times the corpus's words.
 MIX_WEIGHTS = [3.0, 1.0, 2.0]
 MIX_SHARE = 1.5
+#: The quality score from which a document counts as good.
+GOOD_SCORE = 0.3
 #: Words of a shingle and differing bits of linked fingerprints.
 SIMHASH_SHINGLE, SIMHASH_BITS = 3, 2
 
@@ -56,7 +59,7 @@ def find_benchmark_text(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.size(listed).cast("long").alias("n_items"),
         F.sha2(F.array_join(listed, ",").cast("binary"), 256).alias("items_sha256"),
         F.coalesce(F.col("n_hit") > 0, F.lit(False)).alias("contaminated"),
-        F.coalesce("near_phrases", F.lit(0)).alias("near_phrases"))
+        F.coalesce("near_items", F.lit(0)).alias("near_items"))
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +72,20 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices that documents carry."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return license_scan.scan_licenses(docs, license_scan.notice_templates(spark))
+
+
+def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, from a model of the labels that are not held out."""
+    held_out = F.crc32(F.col("id").cast("string").cast("binary")) % 5 == 0
+    docs = read_corpus_table(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    labels = read_corpus_table(spark, data_dir, "labels").select(
+        F.col("doc_id").alias("id"), F.col("quality").alias("label")).filter(~held_out)
+    scored = quality_classifier.score_documents(docs, quality_classifier.fit(docs, labels))
+    return scored.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a masked language model of the whole corpus finds each document."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return masked_lm.score_documents(docs, *masked_lm.train(docs)).drop("text")
