@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panelcast.llm import (
-    host_rules, license_scan, line_spread, masked_lm, mixing, phrase_index, quality_classifier, simhash)
+    host_rules, license_scan, line_spread, masked_lm, mixing, passage_chains, phrase_index,
+    quality_classifier, repeated_bytes, simhash)
 from panelcast.llm.text import document_key, plain_words, read_corpus_table
 from panelcast.session import materialize
 
@@ -89,3 +90,18 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a masked language model of the whole corpus finds each document."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return masked_lm.score_documents(docs, *masked_lm.train(docs)).drop("text")
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere byte by byte, and a digest of what remains."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    removed = F.aggregate("runs", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return repeated_bytes.remove_repeated_bytes(docs).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("runs").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages that every document shares with others, and its group."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return passage_chains.group_by_passages(docs)

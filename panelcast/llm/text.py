@@ -9,6 +9,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from panelcast.session import new_run_dir
+from panelcast.sources.snapshots import read_parquet, write_parquet
+
 #: The characters between space-separated words: space and \\x09 to \\x0D.
 WHITE_SPACE = " \t\n\x0b\f\r"
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -66,3 +69,9 @@ def window_hashes(words: Column, n: int) -> Column:
 def document_key(doc_id: Column, text: Column) -> Column:
     """Names a row by id and content, so that repeated ids with other texts stay apart."""
     return F.xxhash64(doc_id, text_of(text))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back; compact for large tables."""
+    folder = f"{new_run_dir(df.sparkSession, 'corpus')}/{name}"
+    return read_parquet(df.sparkSession, write_parquet(df, folder))
