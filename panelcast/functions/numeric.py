@@ -22,5 +22,11 @@ def floor_at_zero(x: Column) -> Column:
 
 
 def exact_sum(x: Column) -> Column:
-    """Sum doubles through a wide decimal so the result does not depend on row order."""
-    return F.sum(x.cast("decimal(38,10)")).cast("double")
+    """Sum doubles independently of row order, without losing tiny values or failing on huge ones.
+
+    The part of each value that fits 10 decimal places is summed exactly as a
+    decimal; what is left (very small remainders, or values beyond the decimal's
+    range) is summed as doubles.
+    """
+    fixed = F.coalesce(x.try_cast("decimal(28,10)"), F.lit(0).cast("decimal(28,10)"))
+    return F.sum(F.when(x.isNotNull(), fixed)).cast("double") + F.sum(x - fixed.cast("double"))

@@ -121,6 +121,7 @@ def run_group(pdf: pd.DataFrame, lstm_options: dict | None = None) -> pd.DataFra
         preds = np.asarray(preds, dtype=float)
         if not np.all(np.isfinite(preds)):
             raise ValueError("non_finite")
+        preds = np.where(preds < 0, 0.0, preds)  # sales are never forecast below zero, whatever the family
         params = json.dumps(fitted)
     except Exception as exc:  # a failed fit is reported as a row, not raised
         error = str(exc) or type(exc).__name__

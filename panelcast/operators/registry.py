@@ -30,7 +30,6 @@ def current_comparison(scores: DataFrame) -> DataFrame:
     return (scores.select(*COMPARISON_COLUMNS)
             .withColumn("_latest", latest)
             .filter(F.col("_latest.run_id") == F.col("run_id"))
-            .filter(F.col("_latest.trained_at") == F.col("trained_at"))
             .drop("_latest")
             .dropDuplicates(["state", "model", "run_id"]))
 

@@ -82,14 +82,16 @@ def yoy_growth(panel: DataFrame) -> DataFrame:
 def missing_cells(panel: DataFrame) -> DataFrame:
     """0/1 matrix over every region and every week seen anywhere in the panel.
 
-    The global week list is bounded by the calendar span; each region checks
-    it against its own week set, so no join or cross product of tables runs.
+    Weeks are made distinct before they are listed, so the list is bounded by the
+    calendar span. What a region lacks is the list less its own weeks.
     """
     per_state = materialize(panel.groupBy("state").agg(F.collect_set("week_start").alias("_own")))
-    weeks = per_state.select(F.sort_array(F.array_distinct(F.flatten(F.collect_list("_own")))).alias("w")).scalar()
-    return (per_state.select("state", "_own", F.explode(weeks).alias("week_start"))
-            .select("state", "week_start",
-                    (~F.array_contains(F.col("_own"), F.col("week_start"))).cast("int").alias("missing")))
+    distinct = per_state.select(F.explode("_own").alias("week_start")).distinct()
+    weeks = distinct.select(F.sort_array(F.collect_list("week_start")).alias("w")).scalar()
+    present = per_state.select("state", F.explode("_own").alias("week_start"), F.lit(0).alias("missing"))
+    absent = per_state.select("state", F.explode(F.array_except(weeks, F.col("_own"))).alias("week_start"),
+                              F.lit(1).alias("missing"))
+    return present.union(absent)
 
 
 def log_histogram(spark: SparkSession, panel: DataFrame, bins: int = 60) -> DataFrame:

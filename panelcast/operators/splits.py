@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from panelcast.functions.numeric import exact_sum
 from panelcast.config import HOLDOUT_WEEKS, MIN_SEQUENCE_TRAIN_ROWS, MIN_TRAIN_ROWS
 from panelcast.operators.features import with_holdout
 from panelcast.operators.joins import lookup_join
@@ -46,7 +47,7 @@ def series_profile(split: DataFrame) -> DataFrame:
         F.count_if(F.col("is_filled")).alias("filled_rows"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        F.sum(F.col("value").cast("decimal(38,10)")).cast("double").alias("total_value"))
+        exact_sum(F.col("value")).alias("total_value"))
 
 
 def panel_profile(panel: DataFrame) -> DataFrame:

@@ -26,7 +26,6 @@ from panelcast.sources.snapshots import read_if_present, read_parquet, write_par
 from panelcast.sources.tables import read_table
 
 TRAINING_COLUMNS = ["state", "model", "mae", "rmse", "mape", "best", "error"]
-FITS_SCHEMA = OUTPUT_SCHEMA + ", bucket int"
 
 
 class TrainingOutput(NamedTuple):
@@ -41,16 +40,16 @@ def run_training(spark: SparkSession, panel: DataFrame, calendar: DataFrame, wor
     families = families or MODEL_FAMILIES
     frame = materialize(modeling.holdout_frame(panel, calendar).withColumn(
         "bucket", F.pmod(F.xxhash64("state"), F.lit(n_buckets)).cast("int")))
-    fits_dir = f"{work_dir}/fits"
+    parts = []
     for b in range(n_buckets):
-        part = f"{fits_dir}/bucket={b}"
-        if read_if_present(spark, part, OUTPUT_SCHEMA) is not None:
-            continue  # committed by an earlier attempt: do not refit
-        preds = modeling.fit_families(spark, frame.filter(F.col("bucket") == b), families, lstm_options)
-        write_parquet(preds, part)
-    fits = read_if_present(spark, fits_dir, FITS_SCHEMA)
-    if fits is None:
-        fits = spark.createDataFrame([], FITS_SCHEMA)
+        part = _finished_part(spark, work_dir, b)
+        if part is None:
+            preds = modeling.fit_families(spark, frame.filter(F.col("bucket") == b), families, lstm_options)
+            attempt = uuid.uuid4().hex[:12]
+            part = write_parquet(preds, f"{work_dir}/fits/{b}-{attempt}")
+            write_parquet(spark.createDataFrame([(part,)], "part string"), f"{work_dir}/finished/{b}-{attempt}")
+        parts.append(part)
+    fits = spark.read.schema(OUTPUT_SCHEMA).parquet(*parts)
     # each attempt writes its own result snapshot; the committed fits are shared
     results = f"{work_dir}/results/{uuid.uuid4().hex[:12]}"
     comparison = modeling.score_predictions(fits)
@@ -66,6 +65,17 @@ def run_training(spark: SparkSession, panel: DataFrame, calendar: DataFrame, wor
                           read_parquet(spark, f"{results}/skipped"))
 
 
+def _finished_part(spark: SparkSession, work_dir: str, bucket: int) -> str | None:
+    """Where an earlier attempt left the bucket's fits, if it finished.
+
+    Each attempt writes to a folder of its own and names it in a record written
+    afterwards, so what a stopped attempt left behind is never read.
+    """
+    records = read_if_present(spark, f"{work_dir}/finished/{bucket}-*", "part string")
+    row = records.first() if records is not None else None
+    return row["part"] if row else None
+
+
 def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model tournament over every eligible series; returns the comparison rows."""
     out = run_training(spark, inputs.weekly_panel(spark, data_dir), inputs.calendar(spark, data_dir),

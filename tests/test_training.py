@@ -80,3 +80,13 @@ def test_only_unservable_series_fall_back_and_say_why(spark):
                        "Odd": ("XGBoost (fallback)", "unknown_model:Mystery")}
     good = [r for r in rows if r.state == "Good"]
     assert {r.model_used for r in good} == {"XGBoost"} and {r.mape for r in good} == {3.0}
+
+
+def test_what_a_stopped_attempt_left_is_refitted(spark, small_panel, tmp_path):
+    cal = read_table(spark, data_dir("sf0.001"), "holiday_calendar")
+    work = tmp_path / "stopped"
+    for b in range(2):  # a folder of fits without its record, and a record that was never written
+        (work / "fits" / f"{b}-stopped").mkdir(parents=True)
+        (work / "finished" / f"{b}-stopped").mkdir(parents=True)
+    out = training.run_training(spark, small_panel, cal, str(work), families=["Prophet"], n_buckets=2)
+    assert {r.state for r in out.comparison.collect()} == {"Seasonal", "Ramp"}
