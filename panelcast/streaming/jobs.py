@@ -33,14 +33,20 @@ TOTALS_CHANGE_SCHEMA = "state string, week_start date, value double, n_obs bigin
 RESOLVED_SCHEMA = "request_id bigint, received_at timestamp_ntz, state string, weeks_used int, status string"
 
 
-def _source(spark: SparkSession, folder: str, schema: str, max_files: int | None,
-            file_glob: str | None = None) -> DataFrame:
-    """A file stream over ``folder``; each new Parquet file (matching ``file_glob``) is new input."""
+def _table_source(data_dir: str, name: str) -> str:
+    """A path under which the file stream finds a table that is one file as well as one that is a folder.
+
+    A pattern that matches just the table's name makes Spark list what it matches:
+    the file itself, or the files in the folder.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def _source(spark: SparkSession, folder: str, schema: str, max_files: int | None) -> DataFrame:
+    """A file stream over ``folder``; each new Parquet file is new input."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
 
 
@@ -57,10 +63,9 @@ class StreamIngestOutput(NamedTuple):
 
 
 def start_ingest_stream(spark: SparkSession, rows_folder: str, uploads: DataFrame, out_dir: str,
-                        checkpoint_dir: str, trigger: dict | None = None, max_files: int | None = None,
-                        file_glob: str | None = None):
+                        checkpoint_dir: str, trigger: dict | None = None, max_files: int | None = None):
     """Start the ingest stream over the workbook-row files of ``rows_folder``; returns the query."""
-    rows = _source(spark, rows_folder, SCHEMAS["workbook_rows"], max_files, file_glob)
+    rows = _source(spark, rows_folder, SCHEMAS["workbook_rows"], max_files)
     classified = ingest_ops.for_storage(ingest_ops.classify_rows(rows, uploads))
     writer = (classified.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", out_dir)
@@ -78,8 +83,8 @@ def read_ingest_output(spark: SparkSession, out_dir: str) -> StreamIngestOutput:
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the whole workbook table as a stream and return the clean observations."""
     base = new_run_dir(spark, "stream-ingest")
-    query = start_ingest_stream(spark, data_dir, read_table(spark, data_dir, "uploads"), f"{base}/out",
-                                f"{base}/checkpoint", file_glob="workbook_rows.parquet")
+    query = start_ingest_stream(spark, _table_source(data_dir, "workbook_rows"),
+                                read_table(spark, data_dir, "uploads"), f"{base}/out", f"{base}/checkpoint")
     query.awaitTermination()
     return read_ingest_output(spark, f"{base}/out").observations
 
@@ -99,10 +104,9 @@ def _append_changes(changes_dir: str):
 
 
 def start_weekly_totals_stream(spark: SparkSession, rows_folder: str, uploads: DataFrame, changes_dir: str,
-                               checkpoint_dir: str, trigger: dict | None = None, max_files: int | None = None,
-                               file_glob: str | None = None):
+                               checkpoint_dir: str, trigger: dict | None = None, max_files: int | None = None):
     """Start the running weekly totals over the workbook-row files of ``rows_folder``."""
-    rows = _source(spark, rows_folder, SCHEMAS["workbook_rows"], max_files, file_glob)
+    rows = _source(spark, rows_folder, SCHEMAS["workbook_rows"], max_files)
     totals = panel_ops.weekly_totals(ingest_ops.parsed_rows(rows, uploads))
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
@@ -123,8 +127,8 @@ def current_totals(spark: SparkSession, changes_dir: str) -> DataFrame:
 def stream_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep weekly totals current while the workbook table streams in; return the totals."""
     base = new_run_dir(spark, "stream-weekly")
-    query = start_weekly_totals_stream(spark, data_dir, read_table(spark, data_dir, "uploads"),
-                                       f"{base}/changes", f"{base}/checkpoint", file_glob="workbook_rows.parquet")
+    query = start_weekly_totals_stream(spark, _table_source(data_dir, "workbook_rows"), read_table(spark, data_dir, "uploads"),
+                                       f"{base}/changes", f"{base}/checkpoint")
     query.awaitTermination()
     return current_totals(spark, f"{base}/changes")
 
@@ -132,10 +136,9 @@ def stream_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ requests
 
 def start_resolve_stream(spark: SparkSession, requests_folder: str, keys: DataFrame, out_dir: str,
-                         checkpoint_dir: str, trigger: dict | None = None, max_files: int | None = None,
-                         file_glob: str | None = None):
+                         checkpoint_dir: str, trigger: dict | None = None, max_files: int | None = None):
     """Start resolving the request files of ``requests_folder`` against ``keys``."""
-    requests = _source(spark, requests_folder, SCHEMAS["forecast_requests"], max_files, file_glob)
+    requests = _source(spark, requests_folder, SCHEMAS["forecast_requests"], max_files)
     resolved = reg_ops.resolve_requests(requests, keys)
     writer = (resolved.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", out_dir))
@@ -146,7 +149,6 @@ def stream_resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the request log as a stream against the registered keys."""
     base = new_run_dir(spark, "stream-requests")
     keys = reg_ops.servable_keys(inputs.weekly_panel(spark, data_dir), inputs.model_registry(spark, data_dir))
-    query = start_resolve_stream(spark, data_dir, keys, f"{base}/out", f"{base}/checkpoint",
-                                 file_glob="forecast_requests.parquet")
+    query = start_resolve_stream(spark, _table_source(data_dir, "forecast_requests"), keys, f"{base}/out", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.schema(RESOLVED_SCHEMA).parquet(f"{base}/out")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 import pytest
@@ -78,3 +79,11 @@ def test_resolve_stream_restart_gives_batch_result(spark, tmp_path):
     assert got.select("request_id").distinct().count() == got.count()
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected), "stream requests")
     assert got.filter(F.col("status") == "ok").count() > 0
+
+
+def test_tables_that_are_folders_stream_like_single_files(spark, tmp_path):
+    for name in ("workbook_rows", "uploads"):
+        table = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet"))
+        table.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    single = jobs.stream_ingest_uploads(spark, data_dir("sf0.001")).count()
+    assert jobs.stream_ingest_uploads(spark, str(tmp_path)).count() == single > 0
