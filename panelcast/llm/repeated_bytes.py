@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 import panelcast
-from panelcast.llm.text import document_key, stored
+from panelcast.llm.text import as_frames, document_key, stored
 from panelcast.session import ship_to_workers
 
 LENGTH = 400
@@ -135,18 +135,22 @@ def _seen_again(table: DataFrame, column: str) -> DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Per ``key`` of ``docs`` (key, text) the ``spans`` (first, last) of starts of repeated strings."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, text in zip(batch["key"], batch["text"]):
-                first, last, place, whole = cells(text)
-                if len(first):
-                    yield pd.DataFrame({"key": key, "first": first, "last": last,
-                                        "place": place.view(np.int64), "whole": whole.view(np.int64)})
+        def found() -> Iterator[dict[str, np.ndarray]]:
+            for batch in batches:
+                for key, text in zip(batch["key"], batch["text"]):
+                    first, last, place, whole = cells(text)
+                    if len(first):
+                        yield {"key": np.full(len(first), key), "first": first, "last": last,
+                               "place": place.view(np.int64), "whole": whole.view(np.int64)}
+        return as_frames(found())
 
     def hash_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, text, spans in zip(batch["key"], batch["text"], batch["open"]):
-                starts, values = string_hashes(text, [(s["first"], s["last"]) for s in spans])
-                yield pd.DataFrame({"key": key, "first": starts, "hash": values.view(np.int64)})
+        def found() -> Iterator[dict[str, np.ndarray]]:
+            for batch in batches:
+                for key, text, spans in zip(batch["key"], batch["text"], batch["open"]):
+                    starts, values = string_hashes(text, [(s["first"], s["last"]) for s in spans])
+                    yield {"key": np.full(len(starts), key), "first": starts, "hash": values.view(np.int64)}
+        return as_frames(found())
 
     found = stored(docs.select("key", "text").mapInPandas(
         cut, "key long, first long, last long, place long, whole long"), "cells")

@@ -5,8 +5,10 @@ Every expression treats a null text as an empty one and reads whole texts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from panelcast.session import new_run_dir
@@ -75,3 +77,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read back; compact for large tables."""
     folder = f"{new_run_dir(df.sparkSession, 'corpus')}/{name}"
     return read_parquet(df.sparkSession, write_parquet(df, folder))
+
+
+def as_frames(parts: Iterable[dict[str, np.ndarray]], rows: int = 1 << 18) -> Iterator[pd.DataFrame]:
+    """The columns found in single texts as frames of about ``rows`` rows.
+
+    Handing over a frame for each text would cost more than finding what is in it.
+    """
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(next(iter(part.values())))
+        if size >= rows:
+            yield pd.DataFrame({name: np.concatenate([p[name] for p in held]) for name in part})
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame({name: np.concatenate([p[name] for p in held]) for name in held[0]})
