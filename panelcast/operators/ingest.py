@@ -168,3 +168,23 @@ def normalize_columns(raw: DataFrame, key: str = "State", date: str = "Date",
     return raw.select(F.col(f"`{trimmed[key]}`").cast("string").alias("state"),
                       F.col(f"`{trimmed[date]}`").cast("string").alias("sale_date"),
                       F.col(f"`{trimmed[measure]}`").cast("string").alias("total"))
+
+
+def resent_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Each upload with ``original_id``, the earliest upload of equal content (NULL if that is itself).
+
+    Content is the set of distinct raw rows. Two hashes of every distinct row are
+    summed per upload, so uploads are compared by their sums and their number of
+    distinct rows, whatever the row order, and no upload's rows meet in one task.
+    """
+    cells = [c for name in ("state", "sale_date", "total", "category") for c in (F.col(name), F.col(name).isNull())]
+    hashed = rows.select("upload_id", F.xxhash64(*cells).alias("_a"), F.xxhash64(F.lit(1), *cells).alias("_b"))
+    total = [F.sum(F.col(c).cast("decimal(38,0)")).alias(c) for c in ("_a", "_b")]
+    contents = (hashed.groupBy("upload_id", "_a", "_b").agg(F.count(F.lit(1)).alias("_copies"))
+                .groupBy("upload_id").agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("_distinct"), *total))
+    known = materialize(uploads.select("upload_id", "file_name", "uploaded_at").join(contents, "upload_id", "left"))
+    content = ["_distinct", "_a", "_b"]
+    first = known.groupBy(*content).agg(F.min(F.struct("uploaded_at", "upload_id"))["upload_id"].alias("_first"))
+    return known.join(first, content, "left").select(
+        "upload_id", F.when(F.col("_first") != F.col("upload_id"), F.col("_first")).alias("original_id"),
+        "file_name", "uploaded_at", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))

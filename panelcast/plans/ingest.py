@@ -72,3 +72,8 @@ def weekly_totals_as_of(spark: SparkSession, data_dir: str, as_of: str = "2023-0
         F.col("uploaded_at") <= F.lit(as_of).cast("timestamp_ntz"))
     rows = read_table(spark, data_dir, "workbook_rows")
     return panel_ops.weekly_totals(ops.parsed_rows(rows, uploads, ops.sale_date_dictionary(rows)))
+
+
+def find_resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each upload the earliest other upload with the same rows, if there is one."""
+    return ops.resent_uploads(read_table(spark, data_dir, "workbook_rows"), read_table(spark, data_dir, "uploads"))

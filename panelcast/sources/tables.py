@@ -19,6 +19,9 @@ SCHEMAS = {
     # Model comparison rows of earlier training runs.
     "model_scores": ("state string, model string, best boolean, mae double, rmse double, "
                      "mape double, run_id bigint, trained_at timestamp_ntz"),
+    # Fitted parameters of saved models; a forecast needs these and the region's weekly sales only.
+    "saved_models": ("state string, model string, saved_at timestamp_ntz, train_end date, coefficients array<double>, "
+                     "trees array<struct<features: array<string>, splits: array<double>, leaves: array<double>>>"),
     # Logged forecast requests.
     "forecast_requests": "request_id bigint, received_at timestamp_ntz, state_path string, weeks int",
 }
