@@ -15,20 +15,18 @@ def difference(y: np.ndarray, period: int) -> np.ndarray:
     return (y[period + 1:] - y[period:-1]) - (y[1:-period] - y[:-period - 1])
 
 
-def _residuals(w: np.ndarray, coef: np.ndarray, period: int) -> np.ndarray:
-    phi, sphi, theta, stheta = coef
-    n = len(w)
-    e = np.zeros(n)
-    s1 = period + 1
+def _residuals(w: np.ndarray, coefs: np.ndarray, period: int) -> np.ndarray:
+    """One-step errors over ``w`` for each row of ``coefs``, all in one pass; a column each."""
+    phi, sphi, theta, stheta = coefs.T
+    n, first = len(w), period + 1
+    past = np.concatenate((np.zeros(first), w))
+    own = (w[:, None] - past[first - 1:first - 1 + n, None] * phi - past[1:1 + n, None] * sphi
+           + past[:n, None] * (phi * sphi))
+    both = theta * stheta
+    e = np.zeros((n + first, len(coefs)))
     for t in range(n):
-        ar = phi * (w[t - 1] if t >= 1 else 0.0)
-        ar += sphi * (w[t - period] if t >= period else 0.0)
-        ar -= phi * sphi * (w[t - s1] if t >= s1 else 0.0)
-        ma = theta * (e[t - 1] if t >= 1 else 0.0)
-        ma += stheta * (e[t - period] if t >= period else 0.0)
-        ma += theta * stheta * (e[t - s1] if t >= s1 else 0.0)
-        e[t] = w[t] - ar - ma
-    return e
+        e[t + first] = own[t] - theta * e[t + first - 1] - stheta * e[t + 1] - both * e[t]
+    return e[first:]
 
 
 class SeasonalArima:
@@ -47,12 +45,8 @@ class SeasonalArima:
         self.y = y
         w = difference(y, self.period)
         self.w = w
-        if len(w) < 8:
-            self.coef = np.zeros(4)
-        else:
-            scale = np.std(w) or 1.0
-            self.coef = np.tanh(self._optimise(w / scale))
-        self.e = _residuals(self.w, self.coef, self.period) if len(self.w) else np.zeros(0)
+        self.coef = np.tanh(self._optimise(w / (np.std(w) or 1.0))) if len(w) else np.zeros(4)
+        self.e = _residuals(self.w, self.coef[None, :], self.period)[:, 0]
         return self
 
     def _optimise(self, w: np.ndarray) -> np.ndarray:
@@ -60,23 +54,19 @@ class SeasonalArima:
         lam = 1e-2
 
         def res(zz):
-            return _residuals(w, np.tanh(zz), self.period)
+            return _residuals(w, np.tanh(np.atleast_2d(zz)), self.period)
 
-        r = res(z)
+        r = res(z)[:, 0]
         cost = r @ r
         for _ in range(self.max_iter):
-            jac = np.empty((len(w), 4))
-            for k in range(4):
-                dz = np.zeros(4)
-                dz[k] = 1e-6
-                jac[:, k] = (res(z + dz) - r) / 1e-6
+            jac = (res(z + 1e-6 * np.eye(4)) - r[:, None]) / 1e-6
             a = jac.T @ jac
             g = jac.T @ r
             improved = False
             for _ in range(10):
                 step = np.linalg.solve(a + lam * np.diag(np.diag(a) + 1e-9), -g)
                 z_new = np.clip(z + step, -4.0, 4.0)
-                r_new = res(z_new)
+                r_new = res(z_new)[:, 0]
                 c_new = r_new @ r_new
                 if np.isfinite(c_new) and c_new < cost:
                     z, r, cost, lam = z_new, r_new, c_new, max(lam / 3, 1e-9)

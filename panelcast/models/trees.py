@@ -1,9 +1,8 @@
 """Gradient-boosted regression trees for squared error (Friedman 2001).
 
 Second-order boosting with an L2 penalty on leaf weights (Chen and Guestrin
-2016). Split search uses histograms over at most ``max_bins`` candidate
-thresholds per feature, and each tree level is one histogram pass over all
-its nodes. Trees are stored as flat arrays, which makes them cheap to
+2016). Split search uses histograms between all distinct values of a feature,
+and each tree level is one histogram pass over all its nodes. Trees are stored as flat arrays, which makes them cheap to
 serialise into the registry.
 """
 
@@ -24,7 +23,6 @@ class BoostedTrees:
     reg_lambda: float = 1.0
     min_child_weight: float = 1.0
     seed: int = 42
-    max_bins: int = 256
     base: float = 0.0
     # one row per node over all trees: feature (-1 for a leaf), threshold, left, right, value
     nodes: np.ndarray = field(default_factory=lambda: np.zeros((0, 5)))
@@ -58,17 +56,15 @@ class BoostedTrees:
         self.roots = np.asarray(roots, dtype=np.int64)
         return self
 
-    def _thresholds(self, column: np.ndarray) -> np.ndarray:
-        """Candidate split points of one feature: midpoints between distinct values,
-        or quantile points when there are more than ``max_bins`` distinct values.
+    @staticmethod
+    def _thresholds(column: np.ndarray) -> np.ndarray:
+        """Candidate split points of one feature: the midpoints between its distinct values.
 
         A value falls in bin ``b`` when exactly ``b`` thresholds lie below it, so
         "bin <= b" is the same test as "value <= threshold[b]".
         """
         distinct = np.unique(column)
-        if len(distinct) <= self.max_bins:
-            return (distinct[:-1] + distinct[1:]) / 2.0
-        return np.unique(np.quantile(column, np.linspace(0.0, 1.0, self.max_bins + 1)[1:-1]))
+        return (distinct[:-1] + distinct[1:]) / 2.0
 
     def _leaf(self, g_sum: float, h_sum: float) -> list[float]:
         return [-1.0, 0.0, -1.0, -1.0, -self.learning_rate * g_sum / (h_sum + self.reg_lambda)]
