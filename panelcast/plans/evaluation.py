@@ -8,7 +8,7 @@ from panelcast.operators import registry as reg_ops
 from panelcast.operators import reports
 from panelcast.operators import scoring
 from panelcast.plans import inputs
-from panelcast.session import new_run_dir
+from panelcast.session import materialize, new_run_dir
 from panelcast.sources.exports import read_comparison_csv, write_comparison_csv
 from panelcast.sources.snapshots import read_parquet, write_parquet
 from panelcast.sources.tables import read_table
@@ -80,4 +80,9 @@ def registry_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reg_ops.match_models(inputs.weekly_panel(spark, data_dir), inputs.model_registry(spark, data_dir)).matches
+    """Regions with data and their models; registered regions without data are written beside them."""
+    states = materialize(inputs.weekly_panel(spark, data_dir).select("state").distinct())
+    found = reg_ops.match_models(states, materialize(inputs.model_registry(spark, data_dir)))
+    folder = new_run_dir(spark, "match-models")
+    write_parquet(found.registered_without_data, f"{folder}/registered_without_data")
+    return read_parquet(spark, write_parquet(found.matches, f"{folder}/matches"))

@@ -8,7 +8,7 @@ from panelcast.operators import features as feat
 from panelcast.operators import panel as panel_ops
 from panelcast.operators import splits as split_ops
 from panelcast.plans import inputs
-from panelcast.session import new_run_dir
+from panelcast.session import materialize, new_run_dir
 from panelcast.sources.snapshots import read_parquet, write_parquet
 
 FEATURE_SCHEMA = ("state string, week_start date, value double, is_filled boolean, lag_1 double, "
@@ -67,10 +67,12 @@ def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_series(spark: SparkSession, data_dir: str, keys: list[str] | None = None) -> DataFrame:
-    """Panel rows of the requested keys (``select_series_report`` also lists keys without rows)."""
-    selection = split_ops.select_series(spark, inputs.weekly_panel(spark, data_dir),
+    """Panel rows of the requested keys; keys without rows are written beside them as ``missing_keys``."""
+    selection = split_ops.select_series(spark, materialize(inputs.weekly_panel(spark, data_dir)),
                                         SELECT_SERIES_KEYS if keys is None else keys)
-    return selection.rows
+    folder = new_run_dir(spark, "select-series")
+    write_parquet(selection.missing_keys, f"{folder}/missing_keys")
+    return read_parquet(spark, write_parquet(selection.rows, f"{folder}/rows"))
 
 
 def select_series_report(spark: SparkSession, data_dir: str, keys: list[str]) -> split_ops.SeriesSelection:
