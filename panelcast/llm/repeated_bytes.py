@@ -6,12 +6,16 @@ somewhere else, in the same text or another one. Strings are judged on the input
 Strings are compared by prefix polynomial hashes, from which the hash of any
 stretch of a text takes constant time. To compare few of them, starts are put
 into cells: each start belongs to the place with the smallest local hash among
-the bytes that follow it, so equal strings belong to equal places. Three rounds
-narrow the search, each a count of hashes by Spark:
+the bytes that follow it, so equal strings belong to equal places. Counts of
+hashes by Spark narrow the search:
 
 1. a cell whose place is unique holds no repeated string;
 2. a cell that occurs elsewhere as a whole holds only repeated strings;
-3. only at the edges of repeated passages, where neither holds, are single strings compared.
+3. the cells left, at the edges of repeated passages, are cut into steps of ``STEP``
+   starts, counted from the place, and steps are compared in the same two ways: by the
+   bytes that all their strings have in common, and as a whole;
+4. in the steps left, single strings are compared. They differ only in the few bytes on
+   either side of what is common, which each step carries, so texts are not read again.
 
 Counts are summed map-side first, so a passage that a third of all texts share
 loads no task more than others. Null texts are empty; texts shorter than
@@ -27,12 +31,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 import panelcast
-from panelcast.llm.text import as_frames, document_key, stored
+from panelcast.llm.text import WorkTables, as_frames, document_key
 from panelcast.session import ship_to_workers
 
 LENGTH = 400
 #: Starts look this far ahead for their place, and this many bytes from it make its hash.
 REACH = LENGTH // 2
+#: Starts of one step at the edges of repeated passages.
+STEP = 16
 #: Long texts are hashed in pieces of this many bytes, which overlap.
 PIECE = 1 << 20
 
@@ -75,7 +81,7 @@ def _places(hashes: PrefixHashes, n: int) -> np.ndarray:
 
 
 def _pieces(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """(first start, bytes) of pieces that hold each string's start once and the string whole."""
+    """(first start, bytes) of the pieces of a text; each start is in one, with its string whole."""
     for at in range(0, max(len(data) - LENGTH + 1, 0), PIECE):
         yield at, data[at:at + PIECE + LENGTH - 1]
 
@@ -85,28 +91,38 @@ def text_bytes(text: str | None) -> np.ndarray:
 
 
 def cells(text: str | None) -> tuple[np.ndarray, ...]:
-    """Cells of a text: first and last start, the hash at their place and the hash of all their strings."""
-    found = [[np.empty(0, np.int64)] * 2 + [np.empty(0, np.uint64)] * 2]
+    """Cells of a text: first and last start, place, the hash at the place and the hash of all their strings."""
+    found = [[np.empty(0, np.int64)] * 3 + [np.empty(0, np.uint64)] * 2]
     for at, data in _pieces(text_bytes(text)):
         hashes, n = PrefixHashes(data), len(data) - LENGTH + 1
         place = _places(hashes, n)
         first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
         last = np.append(first[1:], n) - 1
-        found.append([first + at, last + at, hashes.of(place[first], place[first] + REACH),
+        found.append([first + at, last + at, place[first] + at, hashes.of(place[first], place[first] + REACH),
                       hashes.of(first, last + LENGTH)])
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def string_hashes(text: str | None, spans: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Starts (first to last of each span) and the hashes of the strings that begin there."""
-    data, starts, values = text_bytes(text), [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+def steps(text: str | None, spans: list[tuple[int, int, int]]) -> tuple[np.ndarray, ...]:
+    """Steps that the starts of ``spans`` (first, last, place) lie in.
+
+    Gives their first and last start within the text, the hash of the bytes common to all
+    their strings, and the bytes ``before`` and ``after`` these that some strings have.
+    """
+    data = text_bytes(text)
+    begin = np.unique(np.concatenate([np.arange(a - (a - place) % STEP, b + 1, STEP) for a, b, place in spans]))
+    common = np.empty(len(begin), np.uint64)
+    inner = begin + STEP - 1
+    last = np.minimum(inner, len(data) - LENGTH)
     for at, piece in _pieces(data):
-        own = [np.arange(max(a, at), min(b, at + PIECE - 1) + 1) for a, b in spans if a < at + PIECE and b >= at]
-        if own:
-            place = np.concatenate(own)
-            starts.append(place)
-            values.append(PrefixHashes(piece).of(place - at, place - at + LENGTH))
-    return np.concatenate(starts), np.concatenate(values)
+        here = np.flatnonzero((last >= at) & (last < at + PIECE))
+        if len(here):
+            common[here] = PrefixHashes(piece).of(inner[here] - at, begin[here] + LENGTH - at)
+    raw, first = data.tobytes(), np.maximum(begin, 0)
+    before, after = np.empty(len(begin), object), np.empty(len(begin), object)
+    before[:] = [raw[a:b] for a, b in zip(first, inner)]
+    after[:] = [raw[a:a + STEP - 1] for a in begin + LENGTH]
+    return first, last, common, before, after
 
 
 def covered_runs(firsts: np.ndarray, lasts: np.ndarray) -> list[tuple[int, int]]:
@@ -132,41 +148,64 @@ def _seen_again(table: DataFrame, column: str) -> DataFrame:
     return table.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(column)
 
 
+def _compared(spans: DataFrame, work: WorkTables, name: str) -> tuple[DataFrame, DataFrame]:
+    """The ``spans`` (common, whole, key, first, last, ...) that occur again as a whole, and those to look into.
+
+    A span is looked into if others have its common bytes but none is like it. Its strings may
+    also lie in spans that repeat, of which one copy each is enough.
+    """
+    found = work.write(spans, name)
+    shared = work.write(found.join(_seen_again(found, "common"), "common"), f"shared_{name}", name)
+    judged = work.write(shared.join(_seen_again(shared, "whole").withColumn("repeated", F.lit(True)), "whole", "left")
+                        .withColumn("repeated", F.col("repeated").isNotNull()), f"judged_{name}", f"shared_{name}")
+    repeated, single = judged.filter("repeated").drop("repeated"), judged.filter("not repeated").drop("repeated")
+    partners = (repeated.join(single.select("common").distinct(), "common", "left_semi").select(*single.columns)
+                .groupBy("whole").agg(F.min(F.struct(*single.columns)).alias("span")).select("span.*"))
+    return repeated.select("key", "first", "last"), single.union(partners)
+
+
+def _repeated_strings(open_steps: DataFrame, work: WorkTables) -> DataFrame:
+    """The single strings of steps that occur in more than one of them."""
+    n_before, n_after, i = F.length("before"), F.length("after"), F.col("i")
+    rest = F.lit(STEP - 1) - i
+    strings = work.write(
+        open_steps.withColumn("i", F.explode(F.sequence(F.lit(STEP - 1) - n_before, n_after))).select(
+            "key", (F.col("first") + n_before + i - (STEP - 1)).alias("first"),
+            F.xxhash64("common", F.substring("before", n_before - rest + 1, rest),
+                       F.substring("after", F.lit(1), i), i).alias("hash")), "strings")
+    return strings.join(_seen_again(strings, "hash"), "hash").select("key", "first", F.col("first").alias("last"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Per ``key`` of ``docs`` (key, text) the ``spans`` (first, last) of starts of repeated strings."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def found() -> Iterator[dict[str, np.ndarray]]:
             for batch in batches:
                 for key, text in zip(batch["key"], batch["text"]):
-                    first, last, place, whole = cells(text)
+                    first, last, place, common, whole = cells(text)
                     if len(first):
-                        yield {"key": np.full(len(first), key), "first": first, "last": last,
-                               "place": place.view(np.int64), "whole": whole.view(np.int64)}
+                        yield {"key": np.full(len(first), key), "first": first, "last": last, "place": place,
+                               "common": common.view(np.int64), "whole": whole.view(np.int64)}
         return as_frames(found())
 
-    def hash_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def found() -> Iterator[dict[str, np.ndarray]]:
             for batch in batches:
                 for key, text, spans in zip(batch["key"], batch["text"], batch["open"]):
-                    starts, values = string_hashes(text, [(s["first"], s["last"]) for s in spans])
-                    yield {"key": np.full(len(starts), key), "first": starts, "hash": values.view(np.int64)}
+                    first, last, common, before, after = steps(text, [(s["first"], s["last"], s["place"]) for s in spans])
+                    yield {"key": np.full(len(first), key), "first": first, "last": last,
+                           "common": common.view(np.int64), "before": before, "after": after}
         return as_frames(found())
 
-    found = stored(docs.select("key", "text").mapInPandas(
-        cut, "key long, first long, last long, place long, whole long"), "cells")
-    shared = stored(found.join(_seen_again(found, "place"), "place"), "shared_cells")
-    judged = stored(shared.join(_seen_again(shared, "whole").withColumn("repeated", F.lit(True)), "whole", "left")
-                    .withColumn("repeated", F.col("repeated").isNotNull()), "judged_cells")
-    single_cells = judged.filter("not repeated").select("place", "key", "first", "last")
-    # Their strings may also lie in repeated cells of the same place; one copy of each of these is enough.
-    partners = (judged.filter("repeated").join(single_cells.select("place").distinct(), "place", "left_semi")
-                .groupBy("whole").agg(F.min(F.struct("key", "first", "last")).alias("cell")).select("cell.*"))
-    edges = (single_cells.drop("place").union(partners)
-             .groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("open")))
-    starts = stored(docs.join(edges, "key").select("key", "text", "open").mapInPandas(
-        hash_starts, "key long, first long, hash long"), "starts")
-    single = starts.join(_seen_again(starts, "hash"), "hash").select("key", "first", F.col("first").alias("last"))
-    return (judged.filter("repeated").select("key", "first", "last").union(single)
+    work = WorkTables(docs.sparkSession)
+    whole_cells, open_cells = _compared(docs.select("key", "text").mapInPandas(
+        cut, "key long, first int, last int, place int, common long, whole long"), work, "cells")
+    edges = open_cells.groupBy("key").agg(F.collect_set(F.struct("first", "last", "place")).alias("open"))
+    found = docs.join(edges, "key").select("key", "text", "open").mapInPandas(
+        cut_steps, "key long, first int, last int, common long, before binary, after binary")
+    whole_steps, open_steps = _compared(
+        found.withColumn("whole", F.xxhash64("common", "before", "after")), work, "steps")
+    return (whole_cells.union(whole_steps).union(_repeated_strings(open_steps, work))
             .groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
 
 

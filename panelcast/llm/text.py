@@ -79,6 +79,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return read_parquet(df.sparkSession, write_parquet(df, folder))
 
 
+class WorkTables:
+    """Intermediate tables of one run, in a folder of its own; each can go when the next one is written."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder, self._written = spark, new_run_dir(spark, "corpus"), set()
+
+    def write(self, df: DataFrame, name: str, instead_of: str | None = None) -> DataFrame:
+        """``df`` written and read back; removes the table ``instead_of`` of this run, which only ``df`` still needed."""
+        table = read_parquet(self._spark, write_parquet(df, f"{self._folder}/{name}"))
+        self._written.add(name)
+        if instead_of in self._written:
+            self._written.remove(instead_of)
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{instead_of}")
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        return table
+
+
 def as_frames(parts: Iterable[dict[str, np.ndarray]], rows: int = 1 << 18) -> Iterator[pd.DataFrame]:
     """The columns found in single texts as frames of about ``rows`` rows.
 
