@@ -126,11 +126,15 @@ def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                    columns=["path", "row_number", "state", "sale_date", "total", "category", "error"])
 
 
-def read_workbooks(spark: SparkSession, folder: str, file_glob: str = "*.xlsx") -> DataFrame:
-    """Every data row of every workbook under ``folder`` whose name matches ``file_glob``."""
+def workbook_rows(files: DataFrame) -> DataFrame:
+    """Every data row of the workbooks in ``files`` (path, content), with an error row for each unreadable one."""
     import panelcast
     from panelcast.session import ship_to_workers
-    ship_to_workers(spark, panelcast)
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", file_glob)
-             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
-    return files.mapInPandas(_read_batches, schema=WORKBOOK_ROW_SCHEMA)
+    ship_to_workers(files.sparkSession, panelcast)
+    return files.select("path", "content").mapInPandas(_read_batches, schema=WORKBOOK_ROW_SCHEMA)
+
+
+def read_workbooks(spark: SparkSession, folder: str, file_glob: str = "*.xlsx") -> DataFrame:
+    """Every data row of every workbook under ``folder`` whose name matches ``file_glob``."""
+    return workbook_rows(spark.read.format("binaryFile").option("pathGlobFilter", file_glob)
+                         .option("recursiveFileLookup", "true").load(folder))
