@@ -154,13 +154,16 @@ def _compared(spans: DataFrame, work: WorkTables, name: str) -> tuple[DataFrame,
     A span is looked into if others have its common bytes but none is like it. Its strings may
     also lie in spans that repeat, of which one copy each is enough.
     """
+    # Hashes seen again are written first: Spark can split a join with a frequent one only if both sides are plain tables.
     found = work.write(spans, name)
-    shared = work.write(found.join(_seen_again(found, "common"), "common"), f"shared_{name}", name)
-    judged = work.write(shared.join(_seen_again(shared, "whole").withColumn("repeated", F.lit(True)), "whole", "left")
+    common = work.write(_seen_again(found, "common"), f"common_{name}")
+    shared = work.write(found.join(common, "common"), f"shared_{name}", name)
+    whole = work.write(_seen_again(shared, "whole"), f"whole_{name}")
+    judged = work.write(shared.join(whole.withColumn("repeated", F.lit(True)), "whole", "left")
                         .withColumn("repeated", F.col("repeated").isNotNull()), f"judged_{name}", f"shared_{name}")
     repeated, single = judged.filter("repeated").drop("repeated"), judged.filter("not repeated").drop("repeated")
-    partners = (repeated.join(single.select("common").distinct(), "common", "left_semi").select(*single.columns)
-                .groupBy("whole").agg(F.min(F.struct(*single.columns)).alias("span")).select("span.*"))
+    partners = (repeated.groupBy("whole").agg(F.min(F.struct(*single.columns)).alias("span")).select("span.*")
+                .join(single.select("common").distinct(), "common", "left_semi").select(*single.columns))
     return repeated.select("key", "first", "last"), single.union(partners)
 
 
