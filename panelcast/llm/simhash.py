@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, functions as F
 
 import panelcast
 from panelcast.llm.components import connected_components
+from panelcast.llm.text import document_key
 from panelcast.operators.joins import lookup_join
 from panelcast.session import materialize, ship_to_workers
 
@@ -249,10 +250,16 @@ def near_duplicate_groups(prints: DataFrame, limit: int) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, shingle: int, limit: int, id_column: str = "doc_id",
                          text: str = "text") -> DataFrame:
-    """One document of each group: the one with the smallest id. Rows that repeat an id are one document."""
-    ids = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    prints = materialize(fingerprints(ids, shingle, keep=["id"]))
-    kept = near_duplicate_groups(prints, limit).filter("id = component_id").select(F.col("id").alias(id_column))
-    single = lookup_join(docs, kept.distinct(), [id_column], "left_semi", derived=True)
+    """One document of each group: the one with the smallest id; one without an id only where none has one.
+
+    Rows are told apart by id and text, so a null or repeated id costs no document its place.
+    """
+    named = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                        document_key(F.col(id_column), F.col(text)).alias("key"))
+    rows = named.select(F.col("key").alias("id"), F.col("doc")[id_column].alias("doc_id"), F.col("doc")[text].alias("text"))
+    prints = materialize(fingerprints(rows, shingle, keep=["id", "doc_id"]))
+    kept = near_duplicate_groups(prints, limit).groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id")).alias("first")).select(F.col("first.id").alias("key"))
+    single = lookup_join(named, kept, ["key"], "left_semi", derived=True)
     repeated = prints.groupBy("id").count().filter("count > 1").limit(1).count() > 0
-    return single.dropDuplicates([id_column]) if repeated else single
+    return (single.dropDuplicates(["key"]) if repeated else single).select("doc.*")
