@@ -4,9 +4,10 @@ How many sites show a line is estimated with a HyperLogLog sketch of its sites,
 kept per line hash and merged by aggregation. Lines whose estimate is close to
 the threshold get an exact distinct count. Lines at or above it are boilerplate.
 
-A document most of whose text would go is no page with boilerplate but a copy of
-other documents. It stays whole, for near-duplicate removal to judge; otherwise
-every copy of a widely copied text would vanish.
+A document most of whose text would go may be a copy: its whole text, or nearly all of
+its lines together, are in another document too. A copy stays whole, for near-duplicate
+removal to judge; otherwise every copy of a widely copied text would vanish. All other
+documents lose their boilerplate, however much of them that is.
 
 Lines are compared without surrounding white space; blank lines are never
 boilerplate. Null texts stay null. Documents without a site count as one site.
@@ -14,7 +15,7 @@ boilerplate. Null texts stay null. Documents without a site count as one site.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from panelcast.llm.text import WHITE_SPACE, document_key, text_of
 from panelcast.operators.joins import lookup_join
@@ -23,8 +24,10 @@ from panelcast.session import materialize
 MIN_SITES = 10
 #: log2 of a sketch's registers; its relative standard error is about 1.04 / sqrt(registers).
 SKETCH_BITS = 12
-#: Share of a document's characters above which it is a copy and stays whole.
+#: Share of a document's characters above which it stays whole if it is a copy.
 MAX_REMOVED = 0.5
+#: One in so many of a copy's lines may be missing in the other document.
+LINES_PER_CHANGE = 10
 
 
 def line_hash(line: Column) -> Column:
@@ -49,27 +52,69 @@ def _margin(min_sites: int, sketch_bits: int) -> float:
     return max(1.0, 4 * 1.04 / 2 ** (sketch_bits / 2) * min_sites)
 
 
+def copied_documents(own: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``key`` of documents in ``own`` whose lines another document in ``lines`` has nearly all.
+
+    Both have the distinct lines (key, line, n_lines) of documents. A document with nearly all
+    lines of another one has at least one of its rarest, so only holders of these are compared:
+    first two of each line, which settles large groups of copies, then all for what is left open.
+    A single line is a copy only of a document that has no other.
+    """
+    own = own.distinct()
+    held = lookup_join(lines, own.select("line").distinct(), ["line"], "left_semi", derived=True)
+    held = materialize(held.distinct())
+    holders = held.groupBy("line", (F.col("n_lines") == 1).alias("alone")).agg(
+        F.count(F.lit(1)).alias("holders"), F.min("key").alias("low"), F.max("key").alias("high"))
+    holders = materialize(holders)
+    spread = holders.groupBy("line").agg(F.sum("holders").alias("holders"), F.min("low").alias("low"), F.max("high").alias("high"))
+    changes = F.floor(F.col("n_lines") / LINES_PER_CHANGE)
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("holders", "line"))
+    several = own.filter("n_lines > 1")
+    rarest = materialize(lookup_join(several, spread, ["line"], "inner", derived=True)
+                         .withColumn("rank", rank).filter(F.col("rank") <= changes + 1))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        pairs = materialize(pairs.filter("key != other").distinct())
+        others = lookup_join(held, pairs.select(F.col("other").alias("key")).distinct(), ["key"], "left_semi", derived=True)
+        common = lookup_join(pairs.join(several, "key"), others.select(F.col("key").alias("other"), "line"),
+                             ["other", "line"], "left_semi", derived=True)
+        return materialize(common.groupBy("key", "other", "n_lines").agg(F.count(F.lit(1)).alias("common"))
+                           .filter(F.col("common") >= F.col("n_lines") - changes).select("key").distinct())
+
+    found = confirmed(rarest.select("key", F.explode(F.array("low", "high")).alias("other")))
+    open_ = lookup_join(rarest.filter("holders > 2"), found, ["key"], "left_anti")
+    rest = confirmed(open_.select("key", "line").join(held.select(F.col("key").alias("other"), "line"), "line")
+                     .select("key", "other"))
+    single = lookup_join(own.filter("n_lines = 1"), holders.filter("alone and holders > 1").select("line"),
+                         ["line"], "left_semi", derived=True)
+    return found.union(rest).union(single.select("key"))
+
+
 def remove_boilerplate(docs: DataFrame, id_column: str = "doc_id", text: str = "text", site: str = "source",
                        min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` as struct column ``doc``, with n_lines, n_removed and the remaining text ``cleaned``."""
     named = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                         document_key(F.col(id_column), F.col(text)).alias("key"))
     body, place = F.col("doc")[text], F.col("doc")[site].cast("string")
-    lines = named.select("key", F.coalesce(F.concat(F.lit("="), place), F.lit("none")).alias("site"),
-                         F.explode(F.array_distinct(F.transform(F.split(text_of(body), "\n"), line_hash))).alias("line"))
-    lines = materialize(lines.filter("line is not null").withColumn("site", F.xxhash64("site")))
+    hashes = F.array_compact(F.array_distinct(F.transform(F.split(text_of(body), "\n"), line_hash)))
+    lines = named.select("key", F.xxhash64(F.coalesce(F.concat(F.lit("="), place), F.lit("none"))).alias("site"),
+                         hashes.alias("lines"))
+    lines = materialize(lines.select("key", "site", F.size("lines").alias("n_lines"), F.explode("lines").alias("line")))
     flagged = lookup_join(lines, boilerplate_lines(lines.select("line", "site"), min_sites).select("line"),
                           ["line"], "left_semi", derived=True)
-    per_document = flagged.groupBy("key").agg(F.collect_set("line").alias("shared"))
+    per_document = materialize(flagged.groupBy("key").agg(F.collect_set("line").alias("shared")))
     kept = F.filter(F.split(body, "\n"), lambda line: ~F.coalesce(
         F.array_contains(F.col("shared"), line_hash(line)), F.lit(False)))
-    cleaned = F.array_join(kept, "\n")
-    whole = F.col("shared").isNull() | (F.char_length("_rest") < (1 - MAX_REMOVED) * F.char_length(body))
-    return (named.join(per_document, "key", "left")
-            .withColumn("_rest", F.when(F.col("shared").isNotNull(), cleaned))
-            .withColumn("cleaned", F.when(whole, body).otherwise(F.col("_rest")))
+    mostly_shared = F.char_length(F.array_join(kept, "\n")) < (1 - MAX_REMOVED) * F.char_length(body)
+    suspects = named.join(per_document, "key").filter(mostly_shared).select("key").distinct()
+    document_lines = lines.select("key", "line", "n_lines")
+    copies = copied_documents(materialize(lookup_join(document_lines, suspects, ["key"], "left_semi", derived=True)),
+                              document_lines)
+    cleaning = lookup_join(per_document, copies, ["key"], "left_anti", derived=True)
+    return (named.join(cleaning, "key", "left")
+            .withColumn("cleaned", F.when(F.col("shared").isNull(), body).otherwise(F.array_join(kept, "\n")))
             .withColumn("n_lines", F.size(F.split(text_of(body), "\n")))
-            .withColumn("n_removed", F.when(whole, 0).otherwise(F.size(F.split(body, "\n")) - F.size(kept)))
+            .withColumn("n_removed", F.when(F.col("shared").isNull(), 0).otherwise(F.size(F.split(body, "\n")) - F.size(kept)))
             .select("doc", "n_lines", "n_removed", "cleaned"))
 
 

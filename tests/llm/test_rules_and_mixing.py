@@ -57,6 +57,18 @@ def test_lines_of_many_sites_go_and_copies_stay_whole(spark):
         assert r.n_chars == (None if expected is None else len(expected))
 
 
+def test_only_copies_keep_lines_of_many_sites(spark):
+    notice, menu, article = prose(900, 30).replace("\n", " "), "Home, news and contact", prose(901, 240)
+    own = {i: f"own words {i}" for i in range(12)}
+    rows = [(i, f"{notice}\n{own[i]}", f"s{i}") for i in own]
+    rows += [(20 + i, f"{article}\nedited by {i}", f"s{i}") for i in own]
+    rows += [(40 + i, f"{menu}\n{prose(i + 40, 60)}", f"s{i}") for i in own] + [(60, menu, "s1"), (61, notice, "s1"), (62, notice, "s2")]
+    cleaned = {r.doc_id: r.text for r in line_spread.drop_boilerplate(corpus(spark, rows)).collect()}
+    assert {i: cleaned[i] for i in own} == own
+    assert cleaned[60] == "" and cleaned[61] == cleaned[62] == notice
+    assert all(cleaned[20 + i] == f"{article}\nedited by {i}" for i in own)
+
+
 def test_mix_reaches_targets_with_capped_copies(spark):
     rows = odd_rows() + [(100 + i, prose(i, 20 + i % 90), "abcdef"[i % 6]) for i in range(600)]
     sized = corpus(spark, rows).select(F.col("doc_id").alias("id"), mixing.source_key(F.col("source")).alias("key"),
