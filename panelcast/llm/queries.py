@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panelcast.llm import (
-    host_rules, license_scan, line_spread, masked_lm, mixing, passage_chains, phrase_index,
-    quality_classifier, repeated_bytes, simhash)
+    fill_in_middle, host_rules, language_id, license_scan, line_spread, masked_lm, mixing, passage_chains,
+    phrase_index, quality_classifier, repeated_bytes, simhash)
 from panelcast.llm.text import document_key, plain_words, read_corpus_table
 from panelcast.session import materialize
 
@@ -105,3 +105,21 @@ def find_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages that every document shares with others, and its group."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return passage_chains.group_by_passages(docs)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, from a model of the labelled documents that are not held out."""
+    held_out = F.crc32(F.col("id").cast("string").cast("binary")) % 4 == 2
+    docs = read_corpus_table(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text", "lang")
+    model = language_id.fit(docs.filter(~held_out))
+    return language_id.label_languages(docs.select("id", "text"), model).select(
+        F.col("id").alias("doc_id"), held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score",
+        F.size("language.spans").alias("n_spans"))
+
+
+def move_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as fill-in-the-middle text: where it is cut, with digests of the result and of the way back."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    digests = [F.sha2(text.cast("binary"), 256).alias(name) for name, text in (
+        ("output_sha256", F.col("output")), ("restored_sha256", fill_in_middle.restore(F.col("output"), F.col("form"))))]
+    return fill_in_middle.fill_in_middle(docs).select("doc.doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
