@@ -18,6 +18,10 @@ MAX_HORIZON = 26
 # Model families in tie-break order: on equal rounded MAPE the earlier wins.
 MODEL_FAMILIES = ["SARIMA", "Prophet", "XGBoost", "LSTM"]
 
+# Part of the name of a training run's folder. Raise it when fitting changes,
+# so that stored fits of the earlier code are not taken over.
+FIT_VERSION = 1
+
 # Stand-in prediction rules used to exercise scoring and selection, in
 # tie-break order.
 NAIVE_MODELS = ["last_value", "mean_4", "seasonal_52"]

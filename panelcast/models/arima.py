@@ -42,10 +42,16 @@ class SeasonalArima:
         y = np.asarray(y, dtype=float)
         if len(y) < self.min_length():
             raise ValueError("too_short")
-        self.y = y
         w = difference(y, self.period)
-        self.w = w
         self.coef = np.tanh(self._optimise(w / (np.std(w) or 1.0))) if len(w) else np.zeros(4)
+        return self.observe(y)
+
+    def observe(self, y: np.ndarray) -> "SeasonalArima":
+        """Take ``y`` as the history to forecast from; the coefficients stay."""
+        self.y = np.asarray(y, dtype=float)
+        if len(self.y) < self.min_length():
+            raise ValueError("too_short")
+        self.w = difference(self.y, self.period)
         self.e = _residuals(self.w, self.coef[None, :], self.period)[:, 0]
         return self
 
@@ -100,3 +106,9 @@ class SeasonalArima:
 
     def params(self) -> dict[str, list[float]]:
         return {"coef": self.coef.tolist(), "period": [float(self.period)]}
+
+    @classmethod
+    def from_params(cls, p: dict) -> "SeasonalArima":
+        m = cls(int(p["period"][0]))
+        m.coef = np.asarray(p["coef"], dtype=float)
+        return m

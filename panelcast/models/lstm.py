@@ -1,4 +1,4 @@
-"""A two-layer LSTM regressor trained with backpropagation through time and Adam.
+"""Two-layer LSTM regressors of many series, trained together with backpropagation and Adam.
 
 Architecture (Hochreiter and Schmidhuber 1997): LSTM(64) returning sequences,
 dropout 0.2, LSTM(32), dropout 0.2, dense(1); mean squared error, Adam
@@ -7,6 +7,11 @@ held out for early stopping with patience 10, best weights restored. Gate
 order is input, forget, cell, output; forget biases start at 1. Training
 runs in float32 (as such networks usually do); ``loss_and_grads`` works in
 the dtype of the weights, so gradients can be checked in float64.
+
+Every series has a network of its own. Their arrays are stacked along a first
+axis, so each step of the recurrence is one operation for the whole block, not
+one per series. No number of one series enters another's: a series gets the
+same network in any block.
 """
 
 from __future__ import annotations
@@ -14,10 +19,6 @@ from __future__ import annotations
 import numpy as np
 
 
-def _sigmoid(z):
-    return 0.5 * (1.0 + np.tanh(0.5 * z))
-
-
 def _glorot(rng, fan_in, fan_out):
     limit = np.sqrt(6.0 / (fan_in + fan_out))
     return rng.uniform(-limit, limit, size=(fan_in, fan_out))
@@ -39,66 +40,58 @@ def _lstm_init(rng, n_in, units):
 
 
 def _lstm_forward(x, w, u, b):
-    """One LSTM layer over a time-major input ``x`` of shape (steps, batch, features)."""
-    steps, batch, _ = x.shape
-    units = u.shape[0]
-    dt = w.dtype
-    xw = (x.reshape(steps * batch, -1) @ w).reshape(steps, batch, 4 * units) + b
-    h = np.zeros((batch, units), dtype=dt)
-    c = np.zeros((batch, units), dtype=dt)
-    hs = np.empty((steps, batch, units), dtype=dt)
-    h_prev_all = np.empty((steps, batch, units), dtype=dt)
-    gates = np.empty((steps, batch, 4 * units), dtype=dt)
-    cs = np.empty((steps + 1, batch, units), dtype=dt)
-    cs[0] = 0.0
+    """One LSTM layer over ``x`` of shape (series, steps, batch, features)."""
+    series, steps, batch, _ = x.shape
+    units = u.shape[1]
+    # A logistic gate is half a tanh of half its input, plus a half.
+    half = np.repeat(np.array([0.5, 0.5, 1.0, 0.5], w.dtype), units)
+    gates = (x.reshape(series, steps * batch, -1) @ w).reshape(series, steps, batch, 4 * units) + b[:, None, None]
+    hs = np.zeros((series, steps + 1, batch, units), w.dtype)  # hs[:, t] and cs[:, t] are before step t
+    cs = np.zeros_like(hs)
     for t in range(steps):
-        h_prev_all[t] = h
-        z = xw[t] + h @ u
-        a = gates[t]
-        a[:, :2 * units] = _sigmoid(z[:, :2 * units])
-        a[:, 2 * units:3 * units] = np.tanh(z[:, 2 * units:3 * units])
-        a[:, 3 * units:] = _sigmoid(z[:, 3 * units:])
-        c = a[:, units:2 * units] * c + a[:, :units] * a[:, 2 * units:3 * units]
-        cs[t + 1] = c
-        h = a[:, 3 * units:] * np.tanh(c)
-        hs[t] = h
-    return hs, (gates, cs, h_prev_all)
-
-
-def _lstm_backward(x, dhs, w, u, cache):
-    """Gradients of one layer; ``x`` and ``dhs`` are time-major like the forward pass."""
-    gates, cs, h_prev_all = cache
-    steps, batch, _ = x.shape
-    units = u.shape[0]
-    dt = w.dtype
-    dz_all = np.empty((steps, batch, 4 * units), dtype=dt)
-    dh_next = np.zeros((batch, units), dtype=dt)
-    dc_next = np.zeros((batch, units), dtype=dt)
-    u_t = np.ascontiguousarray(u.T)
+        a = (gates[:, t] + hs[:, t] @ u) * half
+        np.tanh(a, out=a)
+        a = gates[:, t] = a * half + (1 - half)
+        cs[:, t + 1] = a[..., units:2 * units] * cs[:, t] + a[..., :units] * a[..., 2 * units:3 * units]
+        hs[:, t + 1] = a[..., 3 * units:] * np.tanh(cs[:, t + 1])
+    return hs, (gates, cs)
+
+
+def _lstm_backward(x, dhs, w, u, hs, cache):
+    """Gradients of one layer; ``dhs`` has those of all its outputs, shaped like them."""
+    gates, cs = cache
+    series, steps, batch, _ = x.shape
+    units = u.shape[1]
+    dz_all = np.empty_like(gates)
+    dh_next = np.zeros((series, batch, units), w.dtype)
+    dc_next = np.zeros_like(dh_next)
+    u_t = np.ascontiguousarray(u.transpose(0, 2, 1))
     for t in range(steps - 1, -1, -1):
-        a = gates[t]
-        i, f, g, o = (a[:, :units], a[:, units:2 * units], a[:, 2 * units:3 * units], a[:, 3 * units:])
-        tc = np.tanh(cs[t + 1])
-        dh = dhs[t] + dh_next
-        dc = dh * o * (1.0 - tc * tc) + dc_next
-        dz = dz_all[t]
-        dz[:, :units] = dc * g * i * (1.0 - i)
-        dz[:, units:2 * units] = dc * cs[t] * f * (1.0 - f)
-        dz[:, 2 * units:3 * units] = dc * i * (1.0 - g * g)
-        dz[:, 3 * units:] = dh * tc * o * (1.0 - o)
+        a, dz = gates[:, t], dz_all[:, t]
+        i, f, g, o = (a[..., k * units:(k + 1) * units] for k in range(4))
+        tc = np.tanh(cs[:, t + 1])
+        dh = dhs[:, t] + dh_next
+        dc = dh * o * (1 - tc * tc) + dc_next
+        dz[..., :units] = dc * g * i * (1 - i)
+        dz[..., units:2 * units] = dc * cs[:, t] * f * (1 - f)
+        dz[..., 2 * units:3 * units] = dc * i * (1 - g * g)
+        dz[..., 3 * units:] = dh * tc * o * (1 - o)
         dh_next = dz @ u_t
         dc_next = dc * f
-    flat_dz = dz_all.reshape(steps * batch, 4 * units)
-    dw = x.reshape(steps * batch, -1).T @ flat_dz
-    du = h_prev_all.reshape(steps * batch, units).T @ flat_dz
-    db = flat_dz.sum(axis=0)
-    dx = (flat_dz @ w.T).reshape(steps, batch, -1)
-    return dx, dw, du, db
+    flat = dz_all.reshape(series, steps * batch, 4 * units)
+    dw = x.reshape(series, steps * batch, -1).transpose(0, 2, 1) @ flat
+    du = np.ascontiguousarray(hs[:, :-1]).reshape(series, steps * batch, units).transpose(0, 2, 1) @ flat
+    dx = (flat @ w.transpose(0, 2, 1)).reshape(x.shape)
+    return dx, dw, du, flat.sum(axis=1)
+
 
+class SequenceNetworks:
+    """One network per seed. ``weights`` are eight arrays whose first axis is the series."""
 
-class SequenceNetwork:
-    def __init__(self, units=(64, 32), dropout=0.2, learning_rate=1e-3, batch_size=16,
-                 epochs=100, validation_fraction=0.1, patience=10, seed=0, dtype=np.float32):
+    NAMES = ("w1", "u1", "b1", "w2", "u2", "b2", "wd", "bd")
+
+    def __init__(self, seeds, units=(64, 32), dropout=0.2, learning_rate=1e-3, batch_size=16,
+                 epochs=100, validation_fraction=0.1, patience=10, dtype=np.float32):
         self.units = units
         self.dropout = dropout
         self.learning_rate = learning_rate
@@ -106,112 +99,139 @@ class SequenceNetwork:
         self.epochs = epochs
         self.validation_fraction = validation_fraction
         self.patience = patience
-        self.seed = seed
+        self.seeds = list(seeds)
         self.dtype = dtype
-        rng = np.random.default_rng(seed)
         u1, u2 = units
-        self.weights = [*_lstm_init(rng, 1, u1), *_lstm_init(rng, u1, u2),
-                        _glorot(rng, u2, 1), np.zeros(1)]
-        self.epochs_run = 0
+        each = []
+        for seed in self.seeds:
+            rng = np.random.default_rng(seed)
+            each.append([*_lstm_init(rng, 1, u1), *_lstm_init(rng, u1, u2), _glorot(rng, u2, 1), np.zeros(1)])
+        self.weights = [np.stack(parts) for parts in zip(*each)]
 
     # -- forward and backward ------------------------------------------------
-    def _forward(self, x, rng=None):
-        w1, u1, b1, w2, u2, b2, wd, bd = self.weights
-        x = np.ascontiguousarray(x.T)[:, :, None]  # (steps, batch, 1)
+    def _masks(self, rngs, steps, batch):
+        """Dropout masks of both layers' outputs, each series' from its own generator."""
+        keep = np.float32(1.0 / (1.0 - self.dropout)) if self.dropout < 1 else np.float32(0.0)
+        draws = [[rng.random((steps, batch, self.units[0]), np.float32), rng.random((batch, self.units[1]), np.float32)]
+                 for rng in rngs]
+        return [(np.stack(part) >= self.dropout) * keep for part in zip(*draws)]
+
+    @staticmethod
+    def _forward(weights, x, masks=None):
+        w1, u1, b1, w2, u2, b2, wd, bd = weights
+        x = np.ascontiguousarray(x.transpose(0, 2, 1))[..., None]  # (series, steps, batch, 1)
         h1, c1 = _lstm_forward(x, w1, u1, b1)
-        m1 = None
-        keep = h1.dtype.type(1.0 / (1.0 - self.dropout)) if self.dropout < 1 else h1.dtype.type(0.0)
-        if rng is not None and self.dropout > 0:
-            m1 = (rng.random(h1.shape, dtype=np.float32) >= self.dropout).astype(h1.dtype) * keep
-            d1 = h1 * m1
-        else:
-            d1 = h1
+        d1 = h1[:, 1:] if masks is None else h1[:, 1:] * masks[0]
         h2, c2 = _lstm_forward(d1, w2, u2, b2)
-        last = h2[-1]
-        m2 = None
-        if rng is not None and self.dropout > 0:
-            m2 = (rng.random(last.shape, dtype=np.float32) >= self.dropout).astype(last.dtype) * keep
-            d2 = last * m2
-        else:
-            d2 = last
-        out = (d2 @ wd + bd)[:, 0]
-        return out, (x, h1, c1, m1, d1, h2, c2, m2, d2)
-
-    def loss_and_grads(self, x, y, rng=None):
-        w1, u1, b1, w2, u2, b2, wd, bd = self.weights
-        out, (x, h1, c1, m1, d1, h2, c2, m2, d2) = self._forward(x, rng)
+        d2 = h2[:, -1] if masks is None else h2[:, -1] * masks[1]
+        return (d2 @ wd)[..., 0] + bd, (x, h1, c1, d1, h2, c2, d2)
+
+    def loss_and_grads(self, x, y, present=None, masks=None, weights=None):
+        """Mean squared error of each series and its gradients.
+
+        ``x`` is (series, batch, lookback), ``y`` (series, batch); ``present`` marks real samples.
+        """
+        weights = self.weights if weights is None else weights
+        w1, u1, b1, w2, u2, b2, wd, bd = weights
+        out, (x, h1, c1, d1, h2, c2, d2) = self._forward(weights, x, masks)
+        present = np.ones(y.shape, out.dtype) if present is None else present.astype(out.dtype)
+        share = present / present.sum(axis=1, keepdims=True)
         err = out - y.astype(out.dtype)
-        loss = float(np.mean(err * err))
-        dout = out.dtype.type(2.0 / len(y)) * err[:, None]
-        dwd = d2.T @ dout
-        dbd = dout.sum(axis=0)
-        dd2 = dout @ wd.T
-        dlast = dd2 * m2 if m2 is not None else dd2
-        dh2 = np.zeros_like(h2)
-        dh2[-1] = dlast
-        dd1, dw2, du2, db2 = _lstm_backward(d1, dh2, w2, u2, c2)
-        dh1 = dd1 * m1 if m1 is not None else dd1
-        _, dw1, du1, db1 = _lstm_backward(x, dh1, w1, u1, c1)
-        return loss, [dw1, du1, db1, dw2, du2, db2, dwd, dbd]
+        dout = (2 * share * err)[..., None]
+        dd2 = dout @ wd.transpose(0, 2, 1)
+        dh2 = np.zeros_like(h2[:, 1:])
+        dh2[:, -1] = dd2 if masks is None else dd2 * masks[1]
+        dd1, dw2, du2, db2 = _lstm_backward(d1, dh2, w2, u2, h2, c2)
+        _, dw1, du1, db1 = _lstm_backward(x, dd1 if masks is None else dd1 * masks[0], w1, u1, h1, c1)
+        return (share * err * err).sum(axis=1), [dw1, du1, db1, dw2, du2, db2, d2.transpose(0, 2, 1) @ dout, dout.sum(axis=1)]
 
     def predict(self, x) -> np.ndarray:
-        x = np.atleast_2d(np.asarray(x, dtype=self.weights[0].dtype))
-        return self._forward(x)[0].astype(float)
+        """One value per window of ``x`` (series, windows, lookback)."""
+        return self._forward(self.weights, np.asarray(x, dtype=self.weights[0].dtype))[0].astype(float)
 
     # -- training --------------------------------------------------------------
-    def fit(self, x, y) -> "SequenceNetwork":
-        """Train on windows ``x`` (n, lookback) and targets ``y`` (n,), in ``dtype``."""
-        x = np.asarray(x, dtype=self.dtype)
-        y = np.asarray(y, dtype=self.dtype)
-        self.weights = [p.astype(self.dtype) for p in self.weights]
-        n = len(y)
-        n_train = int(n * (1.0 - self.validation_fraction)) if n > 1 else n
-        n_train = max(1, n_train)
-        xt, yt = x[:n_train], y[:n_train]
-        xv, yv = (x[n_train:], y[n_train:]) if n_train < n else (xt, yt)
-        rng = np.random.default_rng(self.seed + 1)
-        m = [np.zeros_like(p) for p in self.weights]
-        v = [np.zeros_like(p) for p in self.weights]
-        beta1, beta2, eps = 0.9, 0.999, 1e-7
-        one = self.dtype(1.0)
-        step = 0
-        best = (np.inf, [p.copy() for p in self.weights])
-        waited = 0
-        for epoch in range(self.epochs):
-            order = rng.permutation(n_train)
-            for start in range(0, n_train, self.batch_size):
-                idx = order[start:start + self.batch_size]
-                _, grads = self.loss_and_grads(xt[idx], yt[idx], rng)
-                step += 1
-                lr = self.dtype(self.learning_rate * np.sqrt(1 - beta2 ** step) / (1 - beta1 ** step))
-                for k, g in enumerate(grads):
-                    m[k] = self.dtype(beta1) * m[k] + self.dtype(1 - beta1) * g
-                    v[k] = self.dtype(beta2) * v[k] + self.dtype(1 - beta2) * g * g
-                    self.weights[k] = self.weights[k] - lr * m[k] / (np.sqrt(v[k]) + self.dtype(eps) * one)
-            self.epochs_run = epoch + 1
-            val = float(np.mean((self.predict(xv) - yv.astype(float)) ** 2))
-            if not np.isfinite(val):
+    def fit(self, samples) -> "SequenceNetworks":
+        """Train on a list of windows (n, lookback) and targets (n,), one pair for each series."""
+        sizes = np.array([len(y) for _, y in samples])
+        n_train = np.maximum(1, np.where(sizes > 1, (sizes * (1.0 - self.validation_fraction)).astype(int), sizes))
+        # Series with more batches an epoch come first, so those that still have one are always a first part.
+        order = np.argsort(-n_train, kind="stable")
+        n_all, n_train = sizes[order], n_train[order]
+        x = np.zeros((len(order), n_all.max(), len(samples[0][0][0])), self.dtype)
+        y = np.zeros(x.shape[:2], self.dtype)
+        for row, k in enumerate(order):
+            x[row, :n_all[row]], y[row, :n_all[row]] = samples[k]
+        place = np.arange(x.shape[1])
+        checked = np.where((n_train < n_all)[:, None], (place >= n_train[:, None]) & (place < n_all[:, None]), place < n_all[:, None])
+        first_checked = int(checked.argmax(axis=1).min())
+        rngs = [np.random.default_rng(self.seeds[k] + 1) for k in order]
+        weights = [p[order].astype(self.dtype) for p in self.weights]
+        best, result = [p.copy() for p in weights], [np.empty_like(p) for p in weights]
+        m, v = [np.zeros_like(p) for p in weights], [np.zeros_like(p) for p in weights]
+        lowest, waited, step = np.full(len(order), np.inf), np.zeros(len(order), int), np.zeros(len(order))
+        for _ in range(self.epochs):
+            turns = np.zeros((len(order), -(-n_train.max() // self.batch_size) * self.batch_size), int)
+            for row, rng in enumerate(rngs):
+                turns[row, :n_train[row]] = rng.permutation(n_train[row])
+            for start in range(0, n_train.max(), self.batch_size):
+                k = int((n_train > start).sum())
+                ids = turns[:k, start:start + self.batch_size]
+                rows = np.arange(k)[:, None]
+                present = start + np.arange(self.batch_size) < n_train[:k, None]
+                masks = self._masks(rngs[:k], x.shape[2], self.batch_size) if self.dropout > 0 else None
+                _, grads = self.loss_and_grads(x[rows, ids], y[rows, ids], present, masks, [p[:k] for p in weights])
+                step[:k] += 1
+                self._adam(weights, m, v, grads, step[:k])
+            error = self._forward(weights, x[:, first_checked:])[0].astype(float) - y[:, first_checked:]
+            loss = (error ** 2 * checked[:, first_checked:]).sum(axis=1) / checked.sum(axis=1)
+            better = loss < lowest
+            for kept, p in zip(best, weights):
+                kept[better] = p[better]
+            lowest, waited = np.where(better, loss, lowest), np.where(better, 0, waited + 1)
+            done = (waited >= self.patience) | ~np.isfinite(loss)
+            if done.any():
+                for final, kept in zip(result, best):
+                    final[order[done]] = kept[done]
+                go = ~done
+                order, n_train, x, y, checked, lowest, waited, step = (
+                    part[go] for part in (order, n_train, x, y, checked, lowest, waited, step))
+                weights, best, m, v = ([p[go] for p in part] for part in (weights, best, m, v))
+                rngs = [rng for rng, stays in zip(rngs, go) if stays]
+            if not len(order):
                 break
-            if val < best[0]:
-                best = (val, [p.copy() for p in self.weights])
-                waited = 0
-            else:
-                waited += 1
-                if waited >= self.patience:
-                    break
-        self.weights = best[1]
+        for final, kept in zip(result, best):
+            final[order] = kept
+        self.weights = result
         return self
 
-    def forecast(self, window, h: int) -> np.ndarray:
-        """Roll forward ``h`` steps, feeding unfloored predictions back into the window."""
-        win = list(np.asarray(window, dtype=float))
-        out = []
+    def _adam(self, weights, m, v, grads, step):
+        beta1, beta2, eps = 0.9, 0.999, 1e-7
+        rate = (self.learning_rate * np.sqrt(1 - beta2 ** step) / (1 - beta1 ** step)).astype(self.dtype)
+        for p, mean, square, g in zip(weights, m, v, grads):
+            k = len(g)
+            mean[:k] = self.dtype(beta1) * mean[:k] + self.dtype(1 - beta1) * g
+            square[:k] = self.dtype(beta2) * square[:k] + self.dtype(1 - beta2) * g * g
+            p[:k] -= rate.reshape(-1, *[1] * (p.ndim - 1)) * mean[:k] / (np.sqrt(square[:k]) + self.dtype(eps))
+
+    def forecast(self, windows, h: int) -> np.ndarray:
+        """Roll every series' window forward ``h`` steps, feeding unfloored predictions back."""
+        series = np.asarray(windows, dtype=float)
+        lookback = series.shape[1]
         for _ in range(h):
-            nxt = float(self.predict(np.asarray(win)[None, :])[0])
-            out.append(nxt)
-            win = win[1:] + [nxt]
-        return np.asarray(out)
-
-    def params(self) -> dict[str, list[float]]:
-        names = ["w1", "u1", "b1", "w2", "u2", "b2", "wd", "bd"]
-        return {n: p.ravel().tolist() for n, p in zip(names, self.weights)}
+            series = np.column_stack([series, self.predict(series[:, None, -lookback:])[:, 0]])
+        return series[:, lookback:]
+
+    def params(self) -> list[dict[str, list[float]]]:
+        """The weights of each series by name."""
+        return [{name: p[k].ravel().tolist() for name, p in zip(self.NAMES, self.weights)} for k in range(len(self.seeds))]
+
+    @classmethod
+    def from_params(cls, params: list[dict]) -> "SequenceNetworks":
+        """Networks of one size from the ``params`` of each."""
+        u1, u2 = len(params[0]["b1"]) // 4, len(params[0]["b2"]) // 4
+        shapes = [(1, 4 * u1), (u1, 4 * u1), (4 * u1,), (u1, 4 * u2), (u2, 4 * u2), (4 * u2,), (u2, 1), (1,)]
+        nets = cls([], (u1, u2))
+        nets.seeds = [0] * len(params)
+        nets.weights = [np.array([p[name] for p in params], np.float32).reshape(-1, *shape)
+                        for name, shape in zip(cls.NAMES, shapes)]
+        return nets

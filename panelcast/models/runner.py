@@ -1,23 +1,25 @@
-"""Fit one series with one model family and predict its target weeks.
-
-This is the body of the grouped pandas function: it receives one series'
-history rows (used for fitting) and target rows (the weeks to predict, with
-their calendar and holiday features already computed by Spark) and returns
-one prediction per target week. Failures become an ``error`` value instead of
-an exception, so one series never stops the others.
+"""Fit series with their model families and predict their target weeks.
+
+Spark hands over each series' history rows (used for fitting) and target rows
+(the weeks to predict, with their calendar and holiday features already
+computed) one series after another. Series are taken in blocks: the networks of
+a block are trained together, and its trees are walked together. A failed fit
+becomes an ``error`` value instead of an exception, so one series never stops
+the others.
 """
 
 from __future__ import annotations
 
-import json
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 
 from panelcast.config import FEATURE_COLUMNS, SEQUENCE_LOOKBACK
 from panelcast.models.arima import SeasonalArima
-from panelcast.models.lstm import SequenceNetwork
+from panelcast.models.lstm import SequenceNetworks
+from panelcast.models.replay import Outlook, replay
 from panelcast.models.trees import BoostedTrees
 from panelcast.models.trend import TrendSeasonal
 
@@ -26,114 +28,119 @@ CALENDAR_COLUMNS = ["week_of_year", "month", "quarter", "day_of_week", "holiday_
 # Fallback trees: no row or column sampling, fewer rounds.
 FALLBACK = "XGBoost (fallback)"
 
-OUTPUT_SCHEMA = ("state string, model string, step int, week_start date, actual double, "
-                 "predicted double, error string, params string")
-
-
-def next_window_features(values: list[float]) -> list[float]:
-    """Lag and rolling features of the week after ``values`` (short-history rules)."""
-    v = np.asarray(values, dtype=float)
-    n = len(v)
-    mean_all = float(v.mean())
-    out = [float(v[-1])]
-    for k in (4, 13):
-        out.append(float(v[-k]) if n >= k else mean_all)
-    for k in (4, 8):
-        tail = v[-k:]
-        out.append(float(tail.mean()))
-        out.append(float(tail.std(ddof=1)) if n >= k else 0.0)
-    # order: lag_1, lag_4, lag_13, roll_mean_4, roll_std_4, roll_mean_8, roll_std_8
-    return out
-
-
-def recursive_tree_predictions(model: BoostedTrees, history: list[float], calendar_rows: np.ndarray) -> np.ndarray:
-    """Walk forward one week at a time, appending each prediction floored at 0."""
-    hist = list(history)
-    out = []
-    for cal in calendar_rows:
-        x = np.asarray(next_window_features(hist) + list(cal), dtype=float)
-        p = float(model.predict(x[None, :])[0])
-        p = 0.0 if p < 0 else p
-        out.append(p)
-        hist.append(p)
-    return np.asarray(out)
+OUTPUT_SCHEMA = ("state string, model string, step int, week_start date, actual double, predicted double, "
+                 "error string, params map<string,array<double>>, fallback_reason string")
+
+#: Series that are fitted and forecast together.
+BLOCK = 8
 
 
 def _seed(key: str) -> int:
-    return zlib.crc32(key.encode("utf-8"))
+    return zlib.crc32(key.encode("utf-8")) % (2 ** 31)
 
 
-def fit_and_predict(family: str, key: str, hist: pd.DataFrame, target: pd.DataFrame,
-                    lstm_options: dict | None = None) -> tuple[np.ndarray, dict]:
-    """Predictions for the target rows and the fitted parameters. Raises on failure."""
+def _fit(family: str, hist: pd.DataFrame) -> dict:
+    """The parameters of one series' model, other than a network."""
     y = hist["value"].to_numpy(dtype=float)
-    h = len(target)
     if family == "SARIMA":
-        m = SeasonalArima()
-        if len(y) < m.min_length():
-            raise ValueError("too_short")
-        return m.fit(y).forecast(h), m.params()
+        return SeasonalArima().fit(y).params()
     if family == "Prophet":
-        m = TrendSeasonal().fit(hist["week_start"].to_numpy(), y)
-        return m.predict(target["week_start"].to_numpy()), m.params()
-    if family in ("XGBoost", FALLBACK):
-        if family == "XGBoost":
-            m = BoostedTrees(n_trees=300, max_depth=4, learning_rate=0.05, subsample=0.8, colsample=0.8, seed=42)
-        else:
-            m = BoostedTrees(n_trees=200, max_depth=4, learning_rate=0.05, subsample=1.0, colsample=1.0, seed=42)
-        x = hist[FEATURE_COLUMNS].to_numpy(dtype=float)
-        m.fit(x, y)
-        preds = recursive_tree_predictions(m, list(y), target[CALENDAR_COLUMNS].to_numpy(dtype=float))
-        return preds, m.params()
+        return TrendSeasonal().fit(hist["week_start"].to_numpy(), y).params()
+    if family == "XGBoost":
+        model = BoostedTrees(n_trees=300, max_depth=4, learning_rate=0.05, subsample=0.8, colsample=0.8, seed=42)
+    elif family == FALLBACK:
+        model = BoostedTrees(n_trees=200, max_depth=4, learning_rate=0.05, subsample=1.0, colsample=1.0, seed=42)
+    else:
+        raise ValueError(f"unknown_model:{family}")
+    return model.fit(hist[FEATURE_COLUMNS].to_numpy(dtype=float), y).params()
+
+
+def _fit_networks(keys: list[str], histories: list[pd.DataFrame], options: dict | None) -> list[dict]:
+    """The parameters of each series' network and the minimum and range that scale it."""
+    scales, samples = [], []
+    for hist in histories:
+        y = hist["value"].to_numpy(dtype=float)
+        low, scale = float(y.min()), float(y.max() - y.min()) or 1.0
+        s = (y - low) / scale
+        scales.append([low, scale])
+        samples.append((np.lib.stride_tricks.sliding_window_view(s[:-1], SEQUENCE_LOOKBACK), s[SEQUENCE_LOOKBACK:]))
+    fitted = SequenceNetworks([_seed(key) for key in keys], **(options or {})).fit(samples).params()
+    return [{**params, "scale": scale} for params, scale in zip(fitted, scales)]
+
+
+def _outlook(hist: pd.DataFrame, target: pd.DataFrame) -> Outlook:
+    return Outlook(hist["value"].to_numpy(dtype=float), target["week_start"].to_numpy(),
+                   target[CALENDAR_COLUMNS].to_numpy(dtype=float))
+
+
+def fit_and_predict(family: str, keys: list[str], histories: list[pd.DataFrame], targets: list[pd.DataFrame],
+                    lstm_options: dict | None = None) -> list[tuple[np.ndarray, dict]]:
+    """Predictions for the target rows and the parameters of each series. Raises if any of them fails."""
+    if any(len(hist) == 0 for hist in histories):
+        raise ValueError("no_history")
     if family == "LSTM":
-        lo = float(y.min())
-        rng = float(y.max()) - lo
-        rng = rng if rng != 0 else 1.0
-        s = (y - lo) / rng
-        look = SEQUENCE_LOOKBACK
-        if len(s) - look < 10:
+        if min(map(len, histories)) - SEQUENCE_LOOKBACK < 10:
             raise ValueError("too_short")
-        x = np.stack([s[i:i + look] for i in range(len(s) - look)])
-        net = SequenceNetwork(seed=_seed(key) % (2 ** 31), **(lstm_options or {})).fit(x, s[look:])
-        preds = net.forecast(s[-look:], h) * rng + lo
-        preds = np.where(preds < 0, 0.0, preds)
-        params = net.params()
-        params["scale"] = [lo, rng]
-        return preds, params
-    raise ValueError(f"unknown_model:{family}")
-
-
-def run_group(pdf: pd.DataFrame, lstm_options: dict | None = None) -> pd.DataFrame:
-    """Grouped function body: one series and one family per call."""
-    pdf = pdf.sort_values("week_start", kind="mergesort")
-    state = pdf["state"].iloc[0]
-    family = pdf["model"].iloc[0]
-    hist = pdf[pdf["role"] == "history"]
-    target = pdf[pdf["role"] == "target"]
-    n = len(target)
-    error = None
-    params = None
-    preds = np.full(n, np.nan)
+        params = _fit_networks(keys, histories, lstm_options)
+    else:
+        params = [_fit(family, hist) for hist in histories]
+    found = replay(family, params, [_outlook(*pair) for pair in zip(histories, targets)])
+    if not all(np.isfinite(preds).all() for preds in found):
+        raise ValueError("non_finite")
+    # Sales are never forecast below zero, whatever the family.
+    return [(np.where(preds < 0, 0.0, preds), p) for preds, p in zip(found, params)]
+
+
+def _attempt(family: str, series: list[tuple], options: dict | None) -> list:
+    """``fit_and_predict`` for (key, history, target) of a block; where the block fails, for one at a time."""
     try:
-        if len(hist) == 0:
-            raise ValueError("no_history")
-        preds, fitted = fit_and_predict(family, state, hist, target, lstm_options)
-        preds = np.asarray(preds, dtype=float)
-        if not np.all(np.isfinite(preds)):
-            raise ValueError("non_finite")
-        preds = np.where(preds < 0, 0.0, preds)  # sales are never forecast below zero, whatever the family
-        params = json.dumps(fitted)
+        return fit_and_predict(family, *map(list, zip(*series)), options)
     except Exception as exc:  # a failed fit is reported as a row, not raised
-        error = str(exc) or type(exc).__name__
-        preds = np.full(n, np.nan)
-    out = pd.DataFrame({
-        "state": state,
-        "model": family,
-        "step": np.arange(1, n + 1, dtype=np.int32),
-        "week_start": target["week_start"].to_numpy(),
-        "actual": target["value"].to_numpy(dtype=float),
-        "predicted": preds,
-        "error": error,
-        "params": [params] + [None] * (n - 1) if n else [],
-    })
-    return out
+        if len(series) == 1:
+            return [str(exc) or type(exc).__name__]
+        return [_attempt(family, [one], options)[0] for one in series]
+
+
+def run_block(series: list[pd.DataFrame], lstm_options: dict | None = None, fall_back: bool = False) -> pd.DataFrame:
+    """The output rows of some series, each with one family; with ``fall_back``, trees stand in for failed fits."""
+    tasks: dict[str, list[tuple]] = {}
+    for rows in series:
+        rows = rows.sort_values("week_start", kind="mergesort")
+        role = rows["role"]
+        tasks.setdefault(rows["model"].iloc[0], []).append(
+            (rows["state"].iloc[0], rows[role == "history"], rows[role == "target"]))
+    out = []
+    for family, parts in tasks.items():
+        for part, found in zip(parts, _attempt(family, parts, lstm_options)):
+            used, reason = family, None
+            if fall_back and isinstance(found, str) and family != FALLBACK:
+                used, reason, found = FALLBACK, found, _attempt(FALLBACK, [part], None)[0]
+            out.append(_rows(part[0], used, part[2], found, reason))
+    return pd.concat(out, ignore_index=True)
+
+
+def _rows(key: str, family: str, target: pd.DataFrame, found: tuple | str, reason: str | None) -> pd.DataFrame:
+    n = len(target)
+    failed = isinstance(found, str)
+    preds, params = (np.full(n, np.nan), None) if failed else found
+    return pd.DataFrame({
+        "state": key, "model": family, "step": np.arange(1, n + 1, dtype=np.int32),
+        "week_start": target["week_start"].to_numpy(), "actual": target["value"].to_numpy(dtype=float),
+        "predicted": preds, "error": found if failed else None,
+        "params": pd.Series([params] + [None] * (n - 1) if n else [], dtype=object), "fallback_reason": reason})
+
+
+def run_sorted(frames: Iterator[pd.DataFrame], lstm_options: dict | None = None, fall_back: bool = False) -> Iterator[pd.DataFrame]:
+    """``run_block`` over a stream of rows in which those of each series and family follow one another."""
+    held: list[pd.DataFrame] = []  # whole series, but for the last one, which the next frame may continue
+    for frame in frames:
+        for key, rows in frame.groupby(["model", "state"], sort=False):
+            if held and key == (held[-1]["model"].iloc[0], held[-1]["state"].iloc[0]):
+                held[-1] = pd.concat([held[-1], rows])
+                continue
+            if len(held) == BLOCK:
+                yield run_block(held, lstm_options, fall_back)
+                held = []
+            held.append(rows)
+    if held:
+        yield run_block(held, lstm_options, fall_back)

@@ -134,22 +134,9 @@ class BoostedTrees:
             at = np.where(inner, nxt, at)
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        """Evaluate all trees at once: one vectorised step per tree level."""
+        """One value per row of ``x``."""
         x = np.atleast_2d(np.asarray(x, dtype=float))
-        if len(self.roots) == 0:
-            return np.full(len(x), self.base)
-        nodes = self.nodes
-        at = np.broadcast_to(self.roots, (len(x), len(self.roots))).copy()
-        rows = np.arange(len(x))[:, None]
-        while True:
-            feat = nodes[at, 0].astype(np.int64)
-            inner = feat >= 0
-            if not inner.any():
-                break
-            xi = x[rows, np.where(inner, feat, 0)]
-            nxt = np.where(xi <= nodes[at, 1], nodes[at, 2], nodes[at, 3]).astype(np.int64)
-            at = np.where(inner, nxt, at)
-        return self.base + nodes[at, 4].sum(axis=1)
+        return self.base + _leaf_values(self.nodes, np.broadcast_to(self.roots, (len(x), len(self.roots))), x).sum(axis=1)
 
     def params(self) -> dict[str, list[float]]:
         return {"base": [self.base], "roots": self.roots.astype(float).tolist(),
@@ -162,3 +149,34 @@ class BoostedTrees:
         m.roots = np.asarray(p["roots"], dtype=np.int64)
         m.nodes = np.asarray(p["nodes"], dtype=float).reshape(-1, 5)
         return m
+
+
+def _leaf_values(nodes: np.ndarray, at: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The leaf values that row i of ``x`` reaches from the nodes ``at[i]``: one step per tree level for all trees."""
+    if at.size == 0:
+        return np.zeros(at.shape)
+    rows = np.arange(len(x))[:, None]
+    while True:
+        feature = nodes[at, 0].astype(np.int64)
+        inner = feature >= 0
+        if not inner.any():
+            return nodes[at, 4]
+        below = x[rows, np.where(inner, feature, 0)] <= nodes[at, 1]
+        at = np.where(inner, np.where(below, nodes[at, 2], nodes[at, 3]).astype(np.int64), at)
+
+
+class Forest:
+    """The trees of many models in one table, all walked at once."""
+
+    def __init__(self, models: list[BoostedTrees]):
+        self.base = np.array([m.base for m in models])
+        first = np.cumsum([1] + [len(m.nodes) for m in models])
+        self.nodes = np.concatenate([[[-1.0, 0.0, -1.0, -1.0, 0.0]]] + [m.nodes for m in models])  # node 0 adds nothing
+        self.roots = np.zeros((len(models), max(len(m.roots) for m in models)), np.int64)
+        for k, m in enumerate(models):
+            self.nodes[first[k]:first[k + 1], 2:4] += first[k]
+            self.roots[k, :len(m.roots)] = m.roots + first[k]
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """One value per model, for its row of ``x``."""
+        return self.base + _leaf_values(self.nodes, self.roots, x).sum(axis=1)

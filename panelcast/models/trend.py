@@ -84,3 +84,10 @@ class TrendSeasonal:
         return {"trend": self.beta_g.tolist(), "season": self.beta_s.tolist(),
                 "changepoints": self.changepoints.tolist(),
                 "scale": [self.y_scale, self.t0, self.t_span]}
+
+    @classmethod
+    def from_params(cls, p: dict) -> "TrendSeasonal":
+        m = cls(fourier_order=len(p["season"]) // 2)
+        m.beta_g, m.beta_s, m.changepoints = (np.asarray(p[k], dtype=float) for k in ("trend", "season", "changepoints"))
+        m.y_scale, m.t0, m.t_span = p["scale"]
+        return m

@@ -2,10 +2,10 @@
 
 Spark builds the inputs (features, holdout flags, future calendar rows),
 explodes the requested families, hash-partitions by (series, family) with an
-explicit partition count and runs one grouped pandas function per group.
-Each group holds one series, bounded by its number of weeks, so a region
-with many raw rows costs no more here than any other. Metrics, selection and
-writes are ordinary Spark operators again.
+explicit partition count, and each task takes its sorted series in small blocks.
+A series is bounded by its number of weeks, so a region with many raw rows
+costs no more here than any other. Metrics, selection and writes are ordinary
+Spark operators again.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panelcast.config import FEATURE_COLUMNS, HOLDOUT_WEEKS, MODEL_FAMILIES
 from panelcast.functions.calendar import calendar_features
-from panelcast.models.runner import OUTPUT_SCHEMA, run_group
+from panelcast.models.runner import OUTPUT_SCHEMA, run_sorted
 from panelcast.operators.features import feature_table, holiday_flags, impute_features, with_holdout
 from panelcast.operators.panel import by_state
 from panelcast.operators.scoring import metric_columns, select_best_model
@@ -25,12 +25,6 @@ from panelcast.session import ship_to_workers
 GROUP_COLUMNS = ["state", "model", "week_start", "value", "role", *FEATURE_COLUMNS]
 
 
-def _grouped(lstm_options: dict | None):
-    def fit_group(pdf):
-        return run_group(pdf, lstm_options)
-    return fit_group
-
-
 def _ship(spark: SparkSession) -> None:
     import panelcast
     ship_to_workers(spark, panelcast)
@@ -71,26 +65,31 @@ def forecast_frame(panel: DataFrame, calendar: DataFrame, h: int) -> DataFrame:
     return history.select(future.columns).unionByName(future)
 
 
+def _fit_sorted(spark: SparkSession, keyed: DataFrame, lstm_options: dict | None, fall_back: bool = False) -> DataFrame:
+    _ship(spark)
+
+    def fit(frames):
+        return run_sorted(frames, lstm_options, fall_back)
+
+    return (keyed.select(*GROUP_COLUMNS).repartition(fit_partitions(spark), "state", "model")
+            .sortWithinPartitions("model", "state", "week_start").mapInPandas(fit, schema=OUTPUT_SCHEMA))
+
+
 def fit_families(spark: SparkSession, frame: DataFrame, families: list[str] | None = None,
                  lstm_options: dict | None = None) -> DataFrame:
     """One prediction row per series, family and target week (``OUTPUT_SCHEMA``)."""
     families = families or MODEL_FAMILIES
-    _ship(spark)
-    exploded = (frame.withColumn("model", F.explode(F.array(*[F.lit(f) for f in families])))
-                .select(*GROUP_COLUMNS))
-    keyed = exploded.repartition(fit_partitions(spark), "state", "model")
-    return keyed.groupBy("state", "model").applyInPandas(
-        _grouped(lstm_options), schema=OUTPUT_SCHEMA)
+    return _fit_sorted(spark, frame.withColumn("model", F.explode(F.array(*[F.lit(f) for f in families]))), lstm_options)
 
 
 def fit_family_per_series(spark: SparkSession, frame: DataFrame, model_by_state: DataFrame,
-                          lstm_options: dict | None = None) -> DataFrame:
-    """Fit each series with its own family, given as ``model_by_state (state, model)``."""
-    _ship(spark)
-    keyed = (frame.join(model_by_state, "state", "inner").select(*GROUP_COLUMNS)
-             .repartition(fit_partitions(spark), "state", "model"))
-    return keyed.groupBy("state", "model").applyInPandas(
-        _grouped(lstm_options), schema=OUTPUT_SCHEMA)
+                          lstm_options: dict | None = None, fall_back: bool = False) -> DataFrame:
+    """Fit each series with its own family, given as ``model_by_state (state, model)``.
+
+    With ``fall_back``, a series whose family fails gets fallback trees in the
+    same pass; its rows name them as the model and say why.
+    """
+    return _fit_sorted(spark, frame.join(model_by_state, "state", "inner"), lstm_options, fall_back)
 
 
 def holdout_rows(predictions: DataFrame) -> DataFrame:
@@ -98,11 +97,11 @@ def holdout_rows(predictions: DataFrame) -> DataFrame:
     return predictions.select("state", "step", "week_start", "actual", "predicted", "error")
 
 
-def forecast_rows(predictions: DataFrame) -> DataFrame:
-    """Future predictions as numbered forecast weeks with their Sunday date."""
+def forecast_rows(predictions: DataFrame, *more: str) -> DataFrame:
+    """Future predictions as numbered forecast weeks with their Sunday date, and ``more`` of their columns."""
     return predictions.select(
         "state", F.col("step").alias("week_number"), "week_start",
-        F.date_add("week_start", 6).alias("forecast_date"), "predicted")
+        F.date_add("week_start", 6).alias("forecast_date"), "predicted", *more)
 
 
 def score_predictions(predictions: DataFrame) -> DataFrame:

@@ -61,16 +61,20 @@ def model_status() -> Column:
             .otherwise("ok"))
 
 
+def weekly_history(panel: DataFrame) -> DataFrame:
+    """Each region's weeks (week_start, value) in order as the array ``history``."""
+    return panel.groupBy("state").agg(F.array_sort(F.collect_list(F.struct("week_start", "value"))).alias("history"))
+
+
 def with_history(saved: DataFrame, panel: DataFrame, when_saved: bool = False) -> DataFrame:
     """``saved`` with the region's ``history`` (week_start, value), its ``n_rows`` and the ``status``.
 
     With ``when_saved`` only weeks that had ended on the day of saving count.
     """
-    weeks = panel.groupBy("state").agg(F.array_sort(F.collect_list(F.struct("week_start", "value"))).alias("history"))
     history = F.col("history")
     if when_saved:
         history = F.filter(history, lambda week: F.date_add(week["week_start"], 7) <= F.to_date("saved_at"))
-    return (saved.join(weeks, "state", "left").withColumn("history", history)
+    return (saved.join(weekly_history(panel), "state", "left").withColumn("history", history)
             .withColumn("n_rows", F.when(F.col("history").isNull(), 0).otherwise(F.size("history")).cast("long"))
             .withColumn("status", model_status()))
 
@@ -85,7 +89,7 @@ def _future_week(number: Column) -> Column:
     return F.date_add(F.col("last_week"), (7 * number).cast("int"))
 
 
-def _rows(forecast: DataFrame) -> DataFrame:
+def future_points(forecast: DataFrame) -> DataFrame:
     """One row per week of the array ``points``, floored at 0 and rounded."""
     week = _future_week(F.col("week_number"))
     return (forecast.select("state", "last_week", F.posexplode("points").alias("_at", "_point"))
@@ -102,7 +106,7 @@ def serve_arima(models: DataFrame, h: int = DEFAULT_HORIZON) -> DataFrame:
     def walk(coefficients: pd.Series, values: pd.Series) -> pd.Series:
         return pd.Series([arima_forecast(c, v, h) for c, v in zip(coefficients, values)])
 
-    return _rows(_served(models, "SARIMA").withColumn("points", walk("coefficients", "values")))
+    return future_points(_served(models, "SARIMA").withColumn("points", walk("coefficients", "values")))
 
 
 def serve_trend(models: DataFrame, h: int = DEFAULT_HORIZON) -> DataFrame:
@@ -120,7 +124,20 @@ def serve_trend(models: DataFrame, h: int = DEFAULT_HORIZON) -> DataFrame:
             wave = wave + coefficient(2 * k) * F.cos(k * angle) + coefficient(2 * k + 1) * F.sin(k * angle)
         return (coefficient(0) + coefficient(1) * days) * wave
 
-    return _rows(_served(models, "Prophet").withColumn("points", F.transform(F.sequence(F.lit(1), F.lit(h)), point)))
+    return future_points(_served(models, "Prophet").withColumn("points", F.transform(F.sequence(F.lit(1), F.lit(h)), point)))
+
+
+def with_future_weeks(served: DataFrame, calendar: DataFrame, h: int) -> DataFrame:
+    """``served`` with ``weeks``, the five calendar features of each of the ``h`` weeks after its ``last_week``."""
+    # Regions end in few different weeks, so the features are made per last week, not per region.
+    future = (served.select("last_week").distinct()
+              .select("last_week", F.explode(F.sequence(F.lit(1), F.lit(h))).alias("number"))
+              .withColumn("week_start", _future_week(F.col("number"))))
+    future = holiday_flags(future.select("*", *calendar_features(F.col("week_start"))), calendar)
+    row = F.struct("number", F.array(*[F.col(c).cast("double") for c in CALENDAR_COLUMNS]).alias("row"))
+    weeks = future.groupBy("last_week").agg(F.array_sort(F.collect_list(row)).alias("weeks"))
+    return (served.join(weeks, "last_week")
+            .withColumn("weeks", F.transform("weeks", lambda week: week["row"])))
 
 
 def serve_trees(models: DataFrame, calendar: DataFrame, h: int = DEFAULT_HORIZON) -> DataFrame:
@@ -137,17 +154,9 @@ def serve_trees(models: DataFrame, calendar: DataFrame, h: int = DEFAULT_HORIZON
     known = F.array(*[F.lit(name) for name in FEATURE_COLUMNS])
     places = F.transform("trees", lambda tree: F.transform(
         tree["features"], lambda name: (F.array_position(known, name) - 1).cast("int")))
-    # Regions end in few different weeks, so the calendar features are made per last week, not per region.
-    future = (served.select("last_week").distinct()
-              .select("last_week", F.explode(F.sequence(F.lit(1), F.lit(h))).alias("number"))
-              .withColumn("week_start", _future_week(F.col("number"))))
-    future = holiday_flags(future.select("*", *calendar_features(F.col("week_start"))), calendar)
-    row = F.struct("number", F.array(*[F.col(c).cast("double") for c in CALENDAR_COLUMNS]).alias("row"))
-    weeks = future.groupBy("last_week").agg(F.array_sort(F.collect_list(row)).alias("weeks"))
     points = walk("coefficients", places, F.transform("trees", lambda tree: tree["splits"]),
-                  F.transform("trees", lambda tree: tree["leaves"]), "values",
-                  F.transform("weeks", lambda week: week["row"]))
-    return _rows(served.join(weeks, "last_week").withColumn("points", points))
+                  F.transform("trees", lambda tree: tree["leaves"]), "values", "weeks")
+    return future_points(with_future_weeks(served, calendar, h).withColumn("points", points))
 
 
 def serve_network(models: DataFrame, h: int = DEFAULT_HORIZON) -> DataFrame:
@@ -161,7 +170,13 @@ def serve_network(models: DataFrame, h: int = DEFAULT_HORIZON) -> DataFrame:
         return pd.Series(list(network_forecast(np.stack(coefficients), np.stack(windows), h)))
 
     window = F.slice("values", -SEQUENCE_LOOKBACK, SEQUENCE_LOOKBACK)
-    return _rows(_served(models, "LSTM").withColumn("points", roll("coefficients", window)))
+    return future_points(_served(models, "LSTM").withColumn("points", roll("coefficients", window)))
+
+
+def serve_all(models: DataFrame, calendar: DataFrame, h: int = DEFAULT_HORIZON) -> DataFrame:
+    """Forecasts of all ``models`` that can be served, each by its own family."""
+    return (serve_arima(models, h).unionByName(serve_trend(models, h))
+            .unionByName(serve_trees(models, calendar, h)).unionByName(serve_network(models, h)))
 
 
 def monitor(registry: DataFrame, saved: DataFrame, panel: DataFrame, calendar: DataFrame,
@@ -169,8 +184,7 @@ def monitor(registry: DataFrame, saved: DataFrame, panel: DataFrame, calendar: D
     """Each registered winner's error over the ``h`` weeks after it was saved, next to its validation error."""
     winners = registry.select("state", F.col("model_used").alias("model"), F.col("mape").alias("saved_mape"))
     models = with_history(saved.join(winners, ["state", "model"]), panel, when_saved=True)
-    forecast = (serve_arima(models, h).unionByName(serve_trend(models, h))
-                .unionByName(serve_trees(models, calendar, h)).unionByName(serve_network(models, h)))
+    forecast = serve_all(models, calendar, h)
     mae, _, mape = metric_columns(F.col("value"), F.col("predicted"))
     live = (forecast.join(panel.select("state", "week_start", "value"), ["state", "week_start"])
             .groupBy("state").agg(F.count(F.lit(1)).cast("int").alias("n_points"),

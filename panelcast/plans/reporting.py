@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.operators import reports
 from panelcast.operators import serving
 from panelcast.operators import splits as split_ops
-from panelcast.plans import inputs
+from panelcast.plans import inputs, training
 from panelcast.session import materialize, new_run_dir
 from panelcast.sources.exports import read_json_lines, write_json_lines
 from panelcast.sources.snapshots import read_parquet, write_parquet
+from panelcast.sources.tables import read_table
 
 DOCUMENT_SCHEMA = ("state string, model_used string, "
                    "validation_metrics struct<mae:double,rmse:double,mape:double>, "
@@ -103,13 +104,21 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluation report: model averages, win shares, the MAPE matrix and timelines."""
-    comparison = inputs.comparison(spark, data_dir)
-    registry = inputs.model_registry(spark, data_dir)
+    """Evaluation report: model averages, win shares, the MAPE matrix and timelines.
+
+    The timelines show the forecasts that each region's saved winner gives.
+    """
+    comparison = materialize(inputs.comparison(spark, data_dir))
+    registry = materialize(inputs.model_registry(spark, data_dir))
+    panel = materialize(inputs.weekly_panel(spark, data_dir))
+    forecast = materialize(training.serve_registered(
+        spark, panel, inputs.calendar(spark, data_dir), registry, saved=read_table(spark, data_dir, "saved_models")).forecasts)
+    shown = panel.join(forecast.select("state").distinct(), "state", "left_semi")
+    recent = split_ops.recent_history(split_ops.holdout_split(shown), 26)
     return _write_tables(spark, {
         "model_averages": reports.model_averages(comparison),
         "model_win_share": reports.model_win_share(registry),
         "mape_matrix": reports.mape_matrix(registry, comparison, 20),
-        "history_with_forecast": history_with_forecast(spark, data_dir),
-        "forecast_band": forecast_band(spark, data_dir),
+        "history_with_forecast": serving.history_with_forecast(recent, forecast),
+        "forecast_band": serving.forecast_band(forecast),
     }, "evaluation-report")

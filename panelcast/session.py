@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from datetime import datetime, timezone
 
@@ -71,6 +72,7 @@ def materialize(df):
 
 
 _SHIPPED: set[tuple[str, str]] = set()
+_SHIPPING = threading.Lock()  # jobs may start from several threads
 
 
 def ship_to_workers(spark: SparkSession, package) -> None:
@@ -87,11 +89,12 @@ def ship_to_workers(spark: SparkSession, package) -> None:
 
     folder = os.path.dirname(os.path.abspath(package.__file__))
     key = (spark.sparkContext.applicationId, folder)
-    if key in _SHIPPED:
-        return
-    staging = tempfile.mkdtemp(prefix="panelcast-code-")
-    name = os.path.basename(folder)
-    archive = shutil.make_archive(os.path.join(staging, name), "zip",
-                                  root_dir=os.path.dirname(folder), base_dir=name)
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(key)
+    with _SHIPPING:
+        if key in _SHIPPED:
+            return
+        staging = tempfile.mkdtemp(prefix="panelcast-code-")
+        name = os.path.basename(folder)
+        archive = shutil.make_archive(os.path.join(staging, name), "zip",
+                                      root_dir=os.path.dirname(folder), base_dir=name)
+        spark.sparkContext.addPyFile(archive)
+        _SHIPPED.add(key)

@@ -8,8 +8,9 @@ import pytest
 
 from panelcast.config import FEATURE_COLUMNS
 from panelcast.models.arima import SeasonalArima, difference
-from panelcast.models.lstm import SequenceNetwork
-from panelcast.models.runner import fit_and_predict, next_window_features, run_group
+from panelcast.models.lstm import SequenceNetworks
+from panelcast.models.runner import FALLBACK, fit_and_predict, run_block
+from panelcast.models.replay import next_window_features
 from panelcast.models.trees import BoostedTrees
 from panelcast.models.trend import TrendSeasonal
 
@@ -83,10 +84,10 @@ def test_tree_round_trip_and_holiday_jump():
 
 
 def test_lstm_gradients_match_finite_differences():
-    net = SequenceNetwork(units=(5, 3), seed=3)
+    net = SequenceNetworks([3], units=(5, 3))
     rng = np.random.default_rng(0)
-    x = rng.normal(size=(6, 13))
-    y = rng.normal(size=6)
+    x = rng.normal(size=(1, 6, 13))
+    y = rng.normal(size=(1, 6))
     _, grads = net.loss_and_grads(x, y)
     worst = 0.0
     for k, p in enumerate(net.weights):
@@ -98,7 +99,7 @@ def test_lstm_gradients_match_finite_differences():
             flat[j] = old - 1e-6
             lm, _ = net.loss_and_grads(x, y)
             flat[j] = old
-            worst = max(worst, abs((lp - lm) / 2e-6 - grads[k].reshape(-1)[j]))
+            worst = max(worst, abs((lp - lm)[0] / 2e-6 - grads[k].reshape(-1)[j]))
     assert worst < 1e-6
 
 
@@ -106,8 +107,8 @@ def test_lstm_beats_last_value_on_a_period_13_sine():
     t = np.arange(200)
     s = 0.5 + 0.4 * np.sin(2 * np.pi * t / 13)
     x = np.stack([s[i:i + 13] for i in range(180 - 13)])
-    net = SequenceNetwork(seed=5, epochs=60).fit(x, s[13:180])
-    fc = net.forecast(s[167:180], 8)
+    net = SequenceNetworks([5], epochs=60).fit([(x, s[13:180])])
+    fc = net.forecast(s[None, 167:180], 8)[0]
     truth = s[180:188]
     assert np.mean(np.abs(fc - truth)) < np.mean(np.abs(s[179] - truth))
 
@@ -126,7 +127,7 @@ def test_families_give_finite_output_on_degenerate_series(family, shape):
     n = 120
     values = {"constant": np.full(n, 50.0), "zeros": np.zeros(n),
               "falling": np.linspace(1e5, 10.0, n)}[shape]
-    out = run_group(_group(values, family))
+    out = run_block([_group(values, family)])
     assert out["error"].isna().all(), out["error"].iloc[0]
     assert np.all(np.isfinite(out["predicted"]))
     if family.startswith("XGBoost"):
@@ -137,8 +138,8 @@ def test_group_result_does_not_depend_on_row_order():
     rng = np.random.default_rng(3)
     values = 100 + rng.normal(size=150).cumsum()
     g = _group(values, "XGBoost")
-    a = run_group(g)
-    b = run_group(g.sample(frac=1.0, random_state=11))
+    a = run_block([g])
+    b = run_block([g.sample(frac=1.0, random_state=11)])
     pd.testing.assert_frame_equal(a.reset_index(drop=True), b.reset_index(drop=True))
 
 
@@ -149,11 +150,11 @@ def test_holdout_values_never_reach_the_fit():
         g = _group(values, family)
         changed = g.copy()
         changed.loc[changed["role"] == "target", "value"] = 1e9
-        assert np.allclose(run_group(g)["predicted"], run_group(changed)["predicted"])
+        assert np.allclose(run_block([g])["predicted"], run_block([changed])["predicted"])
 
 
 def test_short_series_reports_an_error_instead_of_failing():
-    out = run_group(_group(np.arange(40.0), "SARIMA"))
+    out = run_block([_group(np.arange(40.0), "SARIMA")])
     assert (out["error"] == "too_short").all() and out["predicted"].isna().all()
 
 
@@ -163,8 +164,8 @@ def test_tree_forecast_horizons_are_prefixes():
     hist = pd.DataFrame({"week_start": _dates(120), "value": y, **{c: rng.normal(size=120) for c in FEATURE_COLUMNS}})
     cal = pd.DataFrame({c: rng.integers(0, 3, size=8).astype(float) for c in FEATURE_COLUMNS})
     cal["week_start"] = _dates(8, "2021-06-07")
-    p8, _ = fit_and_predict("XGBoost", "k", hist, cal)
-    p4, _ = fit_and_predict("XGBoost", "k", hist, cal.iloc[:4])
+    p8, _ = fit_and_predict("XGBoost", ["k"], [hist], [cal])[0]
+    p4, _ = fit_and_predict("XGBoost", ["k"], [hist], [cal.iloc[:4]])[0]
     assert np.allclose(p8[:4], p4)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -40,7 +38,7 @@ def test_tournament_scores_and_resumes_without_refitting(spark, small_panel, tmp
     assert winners == {"Seasonal", "Ramp"}
     assert all(r.error is None for r in comp)
     reg = first.registry.collect()
-    assert all(json.loads(r.params) for r in reg)
+    assert all(r.params for r in reg)
     assert [r.state for r in first.skipped.collect()] == ["Short"]
 
     def refuse(*args, **kwargs):
