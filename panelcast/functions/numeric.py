@@ -21,6 +21,12 @@ def floor_at_zero(x: Column) -> Column:
     return F.when(x < 0, F.lit(0.0)).otherwise(x)
 
 
+def exact_parts(x: Column) -> tuple[Column, Column]:
+    """``x`` as a decimal of 10 places (0 where it is too large) and the remainder, a double."""
+    fixed = F.coalesce(x.try_cast("decimal(28,10)"), F.lit(0).cast("decimal(28,10)"))
+    return F.when(x.isNotNull(), fixed), x - fixed.cast("double")
+
+
 def exact_sum(x: Column) -> Column:
     """Sum doubles independently of row order, without losing tiny values or failing on huge ones.
 
@@ -28,5 +34,5 @@ def exact_sum(x: Column) -> Column:
     decimal; what is left (very small remainders, or values beyond the decimal's
     range) is summed as doubles.
     """
-    fixed = F.coalesce(x.try_cast("decimal(28,10)"), F.lit(0).cast("decimal(28,10)"))
-    return F.sum(F.when(x.isNotNull(), fixed)).cast("double") + F.sum(x - fixed.cast("double"))
+    fixed, rest = exact_parts(x)
+    return F.sum(fixed).cast("double") + F.sum(rest)

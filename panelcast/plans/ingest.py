@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panelcast.operators import ingest as ops
-from panelcast.operators import panel as panel_ops
-from panelcast.session import new_run_dir
+from panelcast.operators import panel as panel_ops, upload_log
+from panelcast.session import materialize, new_run_dir
+from panelcast.sources.keyed_store import save_regions
 from panelcast.sources.snapshots import read_parquet, write_parquet
 from panelcast.sources.tables import read_table
 
@@ -77,3 +78,27 @@ def weekly_totals_as_of(spark: SparkSession, data_dir: str, as_of: str = "2023-0
 def find_resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each upload the earliest other upload with the same rows, if there is one."""
     return ops.resent_uploads(read_table(spark, data_dir, "workbook_rows"), read_table(spark, data_dir, "uploads"))
+
+
+def apply_uploads_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which weeks each upload added or revised, and what their totals were before and after.
+
+    All uploads but the latest are logged in one pass and leave the stored
+    totals; the latest is then applied to these alone, like any upload to come.
+    """
+    rows, uploads = read_table(spark, data_dir, "workbook_rows"), read_table(spark, data_dir, "uploads")
+    accepted = ops.upload_acceptance(uploads).filter("accepted")
+    weeks = materialize(upload_log.upload_weeks(ops.parsed_rows(rows, uploads, ops.sale_date_dictionary(rows))))
+    latest = accepted.select(F.max_by("upload_id", F.struct("uploaded_at", "upload_id"))).first()[0]
+    is_latest = F.coalesce(F.col("upload_id") == F.lit(latest), F.lit(False))
+    store = new_run_dir(spark, "weekly-totals")
+    save_regions(spark, store, upload_log.merge_totals(weeks.filter(~is_latest)))
+    return upload_log.log_changes(weeks.filter(~is_latest), accepted).unionByName(
+        upload_log.apply_upload(spark, store, weeks.filter(is_latest)))
+
+
+def find_split_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions whose sales are split over several spellings of their name, with the main spelling."""
+    rows = read_table(spark, data_dir, "workbook_rows")
+    parsed = ops.parsed_rows(rows, read_table(spark, data_dir, "uploads"), ops.sale_date_dictionary(rows))
+    return upload_log.split_series(panel_ops.weekly_totals(parsed))

@@ -26,7 +26,7 @@ from panelcast.operators.ingest import upload_acceptance
 from panelcast.operators.joins import lookup_join
 from panelcast.plans import inputs
 from panelcast.session import materialize, new_run_dir, shared_dir
-from panelcast.sources.model_store import save_models
+from panelcast.sources.keyed_store import save_regions
 from panelcast.sources.snapshots import read_if_present, read_parquet, write_parquet
 from panelcast.sources.tables import read_table
 
@@ -273,8 +273,8 @@ def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = read_table(spark, data_dir, "saved_models").withColumnRenamed("model", "model_used").drop("saved_at")
     known = (inputs.model_registry(spark, data_dir).join(saved, ["state", "model_used"], "left")
              .withColumn("params", F.lit(None).cast("map<string,array<double>>")).select(*STORE_COLUMNS))
-    save_models(spark, f"{work}/registry", known)
-    save_models(spark, f"{work}/registry", trained.registry.select(
+    save_regions(spark, f"{work}/registry", known)
+    save_regions(spark, f"{work}/registry", trained.registry.select(
         *REGISTRY_COLUMNS, F.lit(None).cast("array<double>").alias("coefficients"),
         F.lit(None).cast(known.schema["trees"].dataType).alias("trees")))
     return read_parquet(spark, f"{work}/comparison-upserted")

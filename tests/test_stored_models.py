@@ -12,7 +12,7 @@ from panelcast.config import MODEL_FAMILIES
 from panelcast.models.lstm import SequenceNetworks
 from panelcast.operators import modeling, stored_models
 from panelcast.plans import models as model_jobs, reporting, training
-from panelcast.sources.model_store import read_models, save_models
+from panelcast.sources.keyed_store import read_store, save_regions
 from panelcast.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.frames import d, weekly_series
@@ -141,16 +141,16 @@ def test_networks_are_scaled_by_training_weeks(spark, panel, calendar, monkeypat
 
 def test_saving_some_models_leaves_all_others(spark, tmp_path):
     store = str(tmp_path / "store")
-    assert read_models(spark, store) is None
+    assert read_store(spark, store) is None
     rows = [(f"region {i}", float(i)) for i in range(60)]
-    first = save_models(spark, store, spark.createDataFrame(rows, "state string, mape double"), buckets=8)
+    first = save_regions(spark, store, spark.createDataFrame(rows, "state string, mape double"), buckets=8)
     files = set(first.inputFiles())
     changed = [("region 3", 99.0), ("new region", 1.0)]
-    second = save_models(spark, store, spark.createDataFrame(changed, "state string, mape double"))
+    second = save_regions(spark, store, spark.createDataFrame(changed, "state string, mape double"))
     assert {(r.state, r.mape) for r in second.collect()} == set(rows) - {("region 3", 3.0)} | set(changed)
     assert len(files & set(second.inputFiles())) >= 6  # of eight buckets, two at most are written again
     (tmp_path / "store" / "saves" / "3-stopped").mkdir()  # what a stopped save leaves
-    assert read_models(spark, store).count() == 61
+    assert read_store(spark, store).count() == 61
 
 
 def test_report_shows_forecasts_of_saved_winners(spark):
