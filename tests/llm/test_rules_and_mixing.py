@@ -1,5 +1,6 @@
 """Quality rules, boilerplate lines and source mixing against plain Python on small corpora."""
 
+import random
 import re
 from collections import Counter
 
@@ -69,6 +70,22 @@ def test_only_copies_keep_lines_of_many_sites(spark):
     assert all(cleaned[20 + i] == f"{article}\nedited by {i}" for i in own)
 
 
+def test_large_groups_of_near_copies_stay_whole_at_few_comparisons(spark):
+    article = prose(902, 400).split("\n")
+    rng = random.Random(8)
+    rows = []
+    for i in range(400):  # each copy changes up to one line in ten
+        lines = list(article)
+        for k in rng.sample(range(len(lines)), rng.randint(0, len(lines) // 10)):
+            lines[k] = f"changed {i} {k}"
+        rows.append((i, "\n".join(lines), f"s{i % 40}"))
+    docs = corpus(spark, rows)
+    assert {r.doc_id: r.text for r in line_spread.drop_boilerplate(docs).collect()} == {i: t for i, t, _ in rows}
+    lines = docs.select(F.col("doc_id").alias("key"), F.size(F.split("text", "\n")).alias("n_lines"),
+                        F.explode(F.split("text", "\n")).alias("text")).select("key", "n_lines", line_spread.line_hash(F.col("text")).alias("line"))
+    assert line_spread.likely_copies(lines, lines).count() <= 2 * len(rows) * (len(article) // 10 + 1)
+
+
 def test_mix_reaches_targets_with_capped_copies(spark):
     rows = odd_rows() + [(100 + i, prose(i, 20 + i % 90), "abcdef"[i % 6]) for i in range(600)]
     sized = corpus(spark, rows).select(F.col("doc_id").alias("id"), mixing.source_key(F.col("source")).alias("key"),
