@@ -239,6 +239,10 @@ def fingerprint_links(prints: DataFrame, limit: int) -> DataFrame:
             .groupBy("pair").applyInPandas(links, "a long, b long"))
 
 
+#: Keys of removed documents that are still sent to every executor: 8 bytes each, some 50 MB as a hash table.
+MAX_REMOVED_KEYS = 1_000_000
+
+
 def near_duplicate_groups(prints: DataFrame, limit: int) -> DataFrame:
     """``prints`` (id, fingerprint) with ``component_id``, the smallest id reachable over links."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("id")))
@@ -258,8 +262,11 @@ def drop_near_duplicates(docs: DataFrame, shingle: int, limit: int, id_column: s
                         document_key(F.col(id_column), F.col(text)).alias("key"))
     rows = named.select(F.col("key").alias("id"), F.col("doc")[id_column].alias("doc_id"), F.col("doc")[text].alias("text"))
     prints = materialize(fingerprints(rows, shingle, keep=["id", "doc_id"]))
-    kept = near_duplicate_groups(prints, limit).groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id")).alias("first")).select(F.col("first.id").alias("key"))
-    single = lookup_join(named, kept, ["key"], "left_semi", derived=True)
+    grouped = materialize(near_duplicate_groups(prints, limit).select("component_id", "doc_id", "id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id"))["id"]
+    kept = grouped.groupBy("component_id").agg(first.alias("id")).select("id")
+    removed = grouped.join(kept, "id", "left_anti").select(F.col("id").alias("key")).distinct()
+    # Far fewer documents go than stay, so their keys alone often spare the texts a shuffle.
+    single = lookup_join(named, removed, ["key"], "left_anti", max_rows=MAX_REMOVED_KEYS, derived=True)
     repeated = prints.groupBy("id").count().filter("count > 1").limit(1).count() > 0
     return (single.dropDuplicates(["key"]) if repeated else single).select("doc.*")
