@@ -27,7 +27,8 @@ from panelcast.session import materialize, ship_to_workers
 
 UNKNOWN = "und"
 #: The model learns from at most so many documents of each language, the first by a hash of their id.
-MAX_TRAINING_DOCUMENTS = 1500
+#: Up to 1000, Spark ranks them before the shuffle already, so a common language costs no task more.
+MAX_TRAINING_DOCUMENTS = 1000
 BUCKET_BITS = 16
 NGRAMS = (2, 3, 4)
 SWITCH_COST = 12.0
