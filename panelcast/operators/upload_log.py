@@ -47,9 +47,13 @@ def merge_totals(weeks: DataFrame) -> DataFrame:
         F.sum("fixed").cast("decimal(38,10)").alias("fixed"), F.sum("rest").alias("rest"), F.sum("n_obs").alias("n_obs"))
 
 
+def as_weekly_totals(totals: DataFrame) -> DataFrame:
+    """Merged totals as ``weekly_totals`` gives them."""
+    return totals.select("state", "week_start", _value(F.col("fixed"), F.col("rest")).alias("value"), "n_obs")
+
+
 def stored_weekly_totals(spark: SparkSession, store: str) -> DataFrame:
-    """The store's totals as ``weekly_totals`` gives them."""
-    return read_store(spark, store).select("state", "week_start", _value(F.col("fixed"), F.col("rest")).alias("value"), "n_obs")
+    return as_weekly_totals(read_store(spark, store))
 
 
 def apply_upload(spark: SparkSession, store: str, weeks: DataFrame) -> DataFrame:

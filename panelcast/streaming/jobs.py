@@ -3,33 +3,35 @@
 Each job reads its table as a file stream and keeps its progress in a
 checkpoint folder, so a stop and restart neither loses nor repeats input:
 
-* ingest writes kept and quarantined rows through the file sink, whose
-  commit log makes output exactly-once;
-* weekly totals keep one state entry per region and week with no watermark
-  (a row is never discarded for lateness) and append each micro-batch's
-  updated totals to a change log; the current totals are the latest change
-  per key;
+* ingest writes each micro-batch's kept and quarantined rows to a folder of its
+  own, which a restart skips once it is complete;
+* weekly totals write each micro-batch's exact partial totals in the same way;
+  the current totals are their sums, so no row is ever too late;
 * request resolution joins the stream to the registered keys and appends
   through the file sink.
+
+Rows are accepted by the uploads known when their micro-batch starts, so the
+uploads are given as a function that reads them anew.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panelcast.operators import ingest as ingest_ops
-from panelcast.operators import panel as panel_ops
 from panelcast.operators import registry as reg_ops
+from panelcast.operators import upload_log
 from panelcast.plans import inputs
 from panelcast.plans.ingest import INGESTED_SCHEMA
 from panelcast.session import new_run_dir
-from panelcast.sources.snapshots import read_if_present
+from panelcast.sources.snapshots import read_if_present, write_parquet
 from panelcast.sources.tables import SCHEMAS, read_table
 
-TOTALS_CHANGE_SCHEMA = "state string, week_start date, value double, n_obs bigint, batch_id bigint, attempt string"
+PARTIAL_TOTALS_SCHEMA = "state string, week_start date, fixed decimal(38,10), rest double, n_obs bigint"
 RESOLVED_SCHEMA = "request_id bigint, received_at timestamp_ntz, state string, weeks_used int, status string"
 
 
@@ -55,6 +57,16 @@ def _run(writer, trigger: dict | None):
     return query
 
 
+def _write_once(out_dir: str, change: Callable[[DataFrame], DataFrame], schema: str, partition_by: list[str] | None = None):
+    """Writes ``change`` of each micro-batch to its own folder, unless an attempt before a restart completed it."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{out_dir}/batch_id={batch_id}"
+        done = read_if_present(batch.sparkSession, folder, schema)
+        if done is None or done.limit(1).count() == 0:
+            write_parquet(change(batch), f"{folder}/attempt={uuid.uuid4().hex}", partition_by)
+    return write_batch
+
+
 # -------------------------------------------------------------------- ingest
 
 class StreamIngestOutput(NamedTuple):
@@ -62,15 +74,16 @@ class StreamIngestOutput(NamedTuple):
     quarantine: DataFrame
 
 
-def start_ingest_stream(spark: SparkSession, rows_folder: str, uploads: DataFrame, out_dir: str,
+def start_ingest_stream(spark: SparkSession, rows_folder: str, read_uploads: Callable[[], DataFrame], out_dir: str,
                         checkpoint_dir: str, trigger: dict | None = None, max_files: int | None = None):
     """Start the ingest stream over the workbook-row files of ``rows_folder``; returns the query."""
     rows = _source(spark, rows_folder, SCHEMAS["workbook_rows"], max_files)
-    classified = ingest_ops.for_storage(ingest_ops.classify_rows(rows, uploads))
-    writer = (classified.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir).option("path", out_dir)
-              .partitionBy("outcome"))
-    return _run(writer, trigger)
+
+    def classify(batch: DataFrame) -> DataFrame:
+        return ingest_ops.for_storage(ingest_ops.classify_rows(batch, read_uploads()))
+
+    return _run(rows.writeStream.option("checkpointLocation", checkpoint_dir)
+                .foreachBatch(_write_once(out_dir, classify, INGESTED_SCHEMA, ["outcome"])), trigger)
 
 
 def read_ingest_output(spark: SparkSession, out_dir: str) -> StreamIngestOutput:
@@ -84,53 +97,40 @@ def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the whole workbook table as a stream and return the clean observations."""
     base = new_run_dir(spark, "stream-ingest")
     query = start_ingest_stream(spark, _table_source(data_dir, "workbook_rows"),
-                                read_table(spark, data_dir, "uploads"), f"{base}/out", f"{base}/checkpoint")
+                                lambda: read_table(spark, data_dir, "uploads"), f"{base}/out", f"{base}/checkpoint")
     query.awaitTermination()
     return read_ingest_output(spark, f"{base}/out").observations
 
 
 # ------------------------------------------------------------- weekly totals
 
-def _append_changes(changes_dir: str):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = read_if_present(spark, f"{changes_dir}/batch_id={batch_id}",
-                               "state string, week_start date, value double, n_obs bigint, attempt string")
-        if done is not None and done.limit(1).count() > 0:
-            return  # this batch was committed before a restart; never write it twice
-        (batch.write.mode("errorifexists")
-         .parquet(f"{changes_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"))
-    return write_batch
-
-
-def start_weekly_totals_stream(spark: SparkSession, rows_folder: str, uploads: DataFrame, changes_dir: str,
+def start_weekly_totals_stream(spark: SparkSession, rows_folder: str, read_uploads: Callable[[], DataFrame], parts_dir: str,
                                checkpoint_dir: str, trigger: dict | None = None, max_files: int | None = None):
     """Start the running weekly totals over the workbook-row files of ``rows_folder``."""
     rows = _source(spark, rows_folder, SCHEMAS["workbook_rows"], max_files)
-    totals = panel_ops.weekly_totals(ingest_ops.parsed_rows(rows, uploads))
-    writer = (totals.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_append_changes(changes_dir)))
-    return _run(writer, trigger)
+
+    def add_up(batch: DataFrame) -> DataFrame:
+        return upload_log.merge_totals(upload_log.upload_weeks(ingest_ops.parsed_rows(batch, read_uploads())))
+
+    return _run(rows.writeStream.option("checkpointLocation", checkpoint_dir)
+                .foreachBatch(_write_once(parts_dir, add_up, PARTIAL_TOTALS_SCHEMA)), trigger)
 
 
-def current_totals(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """The latest total per region and week from the change log."""
-    changes = read_if_present(spark, changes_dir, TOTALS_CHANGE_SCHEMA)
-    if changes is None:
-        return spark.createDataFrame([], "state string, week_start date, value double, n_obs bigint")
-    latest = F.max_by(F.struct("value", "n_obs"), F.struct("batch_id", "attempt"))
-    return (changes.groupBy("state", "week_start").agg(latest.alias("_t"))
-            .select("state", "week_start", F.col("_t.value").alias("value"), F.col("_t.n_obs").alias("n_obs")))
+def current_totals(spark: SparkSession, parts_dir: str) -> DataFrame:
+    """The total per region and week of all micro-batches so far."""
+    parts = read_if_present(spark, parts_dir, PARTIAL_TOTALS_SCHEMA)
+    if parts is None:
+        parts = spark.createDataFrame([], PARTIAL_TOTALS_SCHEMA)
+    return upload_log.as_weekly_totals(upload_log.merge_totals(parts))
 
 
 def stream_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep weekly totals current while the workbook table streams in; return the totals."""
     base = new_run_dir(spark, "stream-weekly")
-    query = start_weekly_totals_stream(spark, _table_source(data_dir, "workbook_rows"), read_table(spark, data_dir, "uploads"),
-                                       f"{base}/changes", f"{base}/checkpoint")
+    query = start_weekly_totals_stream(spark, _table_source(data_dir, "workbook_rows"), lambda: read_table(spark, data_dir, "uploads"),
+                                       f"{base}/parts", f"{base}/checkpoint")
     query.awaitTermination()
-    return current_totals(spark, f"{base}/changes")
+    return current_totals(spark, f"{base}/parts")
 
 
 # ------------------------------------------------------------------ requests

@@ -42,10 +42,10 @@ def uploads(spark):
 def test_ingest_stream_restart_gives_batch_result(spark, uploads, tmp_path):
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
     _split_source(spark, "workbook_rows", src)
-    first = jobs.start_ingest_stream(spark, src, uploads, out, ck, trigger={"processingTime": "1 second"},
+    first = jobs.start_ingest_stream(spark, src, lambda: uploads, out, ck, trigger={"processingTime": "1 second"},
                                      max_files=1)
     _stop_after_first_batch(first)
-    jobs.start_ingest_stream(spark, src, uploads, out, ck, max_files=1).awaitTermination()
+    jobs.start_ingest_stream(spark, src, lambda: uploads, out, ck, max_files=1).awaitTermination()
     got = jobs.read_ingest_output(spark, out)
     batch = inputs.observations(spark, data_dir(FOLDER))
     assert_same_rows(rows_of_spark(got.observations), rows_of_spark(batch), "stream ingest")
@@ -56,10 +56,10 @@ def test_ingest_stream_restart_gives_batch_result(spark, uploads, tmp_path):
 def test_weekly_totals_stream_restart_gives_batch_result(spark, uploads, tmp_path):
     src, changes, ck = str(tmp_path / "src"), str(tmp_path / "changes"), str(tmp_path / "ck")
     _split_source(spark, "workbook_rows", src)
-    first = jobs.start_weekly_totals_stream(spark, src, uploads, changes, ck,
+    first = jobs.start_weekly_totals_stream(spark, src, lambda: uploads, changes, ck,
                                             trigger={"processingTime": "1 second"}, max_files=1)
     _stop_after_first_batch(first)
-    jobs.start_weekly_totals_stream(spark, src, uploads, changes, ck, max_files=1).awaitTermination()
+    jobs.start_weekly_totals_stream(spark, src, lambda: uploads, changes, ck, max_files=1).awaitTermination()
     got = jobs.current_totals(spark, changes)
     expected = panel_ops.weekly_totals(inputs.observations(spark, data_dir(FOLDER)))
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected), "stream weekly totals")
@@ -87,3 +87,20 @@ def test_tables_that_are_folders_stream_like_single_files(spark, tmp_path):
         table.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
     single = jobs.stream_ingest_uploads(spark, data_dir("sf0.001")).count()
     assert jobs.stream_ingest_uploads(spark, str(tmp_path)).count() == single > 0
+
+
+def test_rows_of_an_upload_that_comes_later_are_accepted(spark, uploads, tmp_path):
+    src, log, out, ck = (str(tmp_path / name) for name in ("src", "uploads", "out", "ck"))
+    rows = read_table(spark, data_dir(FOLDER), "workbook_rows")
+    early = uploads.orderBy("uploaded_at").limit(3)
+    early.write.parquet(log)
+    rows.join(early.select("upload_id"), "upload_id", "left_semi").select(rows.columns).coalesce(1).write.parquet(src)
+    query = jobs.start_ingest_stream(spark, src, lambda: spark.read.parquet(log), out, ck, trigger={"processingTime": "1 second"})
+    query.processAllAvailable()
+    late = uploads.join(early.select("upload_id"), "upload_id", "left_anti")
+    late.select(uploads.columns).write.mode("append").parquet(log)
+    rows.join(early.select("upload_id"), "upload_id", "left_anti").select(rows.columns).coalesce(1).write.mode("append").parquet(src)
+    query.processAllAvailable()
+    query.stop()
+    assert_same_rows(rows_of_spark(jobs.read_ingest_output(spark, out).observations),
+                     rows_of_spark(inputs.observations(spark, data_dir(FOLDER))), "later uploads")
