@@ -7,18 +7,25 @@ probability that the network gives the token when only its neighbours are seen.
 Tokens are words. The most frequent ones of the whole corpus have an id each, all
 others share hashed ids. The network adds up a vector per neighbour and place,
 applies tanh, and predicts first a token's group and then the token in its group,
-which is much cheaper than one softmax over all tokens.
+which is much cheaper than one softmax over all tokens. The probability of a hashed
+id is then shared out among its words by how often the whole corpus has them. Words
+with counts of their own get more as the corpus grows; the rest of an id is divided
+evenly among its other words.
 
 Training covers every document. It runs in rounds, each over its own part of the
 documents: every partition continues from the shared weights, masking a fixed share
 of its tokens, and the partitions' weights are averaged by Spark, weighted by tokens.
+A partition sends half a megabyte for that, a small part of the text it has read.
 
-Null and blank texts have no tokens, a sum of 0 and no mean.
+Null and blank texts have no tokens, a sum of 0 and no mean. Repeated rows are scored
+alike, and count as often as they occur in training.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,14 +33,16 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 import panelcast
-from panelcast.llm.text import spaced_words
-from panelcast.session import ship_to_workers
+from panelcast.llm.text import WHITE_SPACE, spaced_words
+from panelcast.session import materialize, ship_to_workers
 
 GROUPS, GROUP_SIZE = 32, 64
 IDS = GROUPS * GROUP_SIZE
 #: Ids of hashed words, after one for "no token"; all others belong to frequent words.
 HASHED = 512
 FREQUENT = IDS - HASHED - 1
+#: A corpus of n words has counts for words seen at least sqrt(n) / COUNTED times, so for at most COUNTED * sqrt(n).
+COUNTED = 32
 PLACES = (-2, -1, 1, 2)
 DIMENSIONS = 16
 MASKED_SHARE = 0.15
@@ -41,6 +50,10 @@ ROUNDS = 3
 BATCH, LEARNING_RATE = 1024, 0.1
 #: Tokens scored together.
 BLOCK = 1 << 14
+#: Parts of the weights that are averaged side by side.
+PARTS = 32
+
+_WORD = re.compile(f"[^{WHITE_SPACE}]+")
 
 SHAPES = {"context": (len(PLACES), IDS, DIMENSIONS), "group": (DIMENSIONS, GROUPS), "group_bias": (GROUPS,),
           "member": (DIMENSIONS, GROUP_SIZE), "member_bias": (GROUPS, GROUP_SIZE)}
@@ -61,21 +74,30 @@ def layers(weights: np.ndarray) -> dict[str, np.ndarray]:
     return out
 
 
-class TokenIds(dict):
-    """Ids of words: frequent ones by rank, others by hash (kept while there is room)."""
+class Vocabulary(NamedTuple):
+    """Words with an entry each, followed by an entry per hashed id for all other words."""
+
+    words: list[str]
+    #: By entry: the network's id, and the log of the entry's share of that id (of one word, for other words).
+    ids: np.ndarray
+    log_shares: np.ndarray
+
+
+class Entries(dict):
+    """Vocabulary entries of words; those of other words are kept while there is room."""
 
-    def __init__(self, frequent: list[str]):
-        super().__init__({w: 1 + HASHED + i for i, w in enumerate(frequent)})
-        self.room = len(self) + 200_000
+    def __init__(self, words: list[str]):
+        super().__init__(zip(words, range(len(words))))
+        self.known, self.room = len(words), len(words) + 200_000
 
     def __missing__(self, word: str) -> int:
-        value = 1 + xxhash.xxh32_intdigest(word.encode("utf-8", "surrogatepass")) % HASHED
+        value = self.known + xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"), 42) % HASHED
         if len(self) < self.room:
             self[word] = value
         return value
 
     def of(self, text: str | None) -> np.ndarray:
-        words = (text or "").split()
+        words = _WORD.findall(text or "")
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
@@ -131,10 +153,10 @@ def gradients(net: dict, around: np.ndarray, tokens: np.ndarray) -> dict[str, np
             "member": hidden.T @ members / len(tokens), "member_bias": member_bias / len(tokens)}
 
 
-def train_on(texts: Iterator[str | None], frequent: list[str], weights: np.ndarray) -> tuple[np.ndarray, int]:
+def train_on(texts: Iterator[str | None], vocabulary: Vocabulary, weights: np.ndarray) -> tuple[np.ndarray, int]:
     """One pass over ``texts`` by adaptive gradient steps; the new weights and the tokens masked."""
     weights = weights.copy()
-    net, ids = layers(weights), TokenIds(frequent)
+    net, entries = layers(weights), Entries(vocabulary.words)
     squares = {name: np.full(shape, 1e-6, np.float32) for name, shape in SHAPES.items()}
     waiting, held, seen = [], 0, 0
 
@@ -146,7 +168,7 @@ def train_on(texts: Iterator[str | None], frequent: list[str], weights: np.ndarr
                 net[name] -= LEARNING_RATE * slope / np.sqrt(squares[name])
 
     for text in texts:
-        tokens = ids.of(text)
+        tokens = vocabulary.ids[entries.of(text)]
         # The masked places depend on the text alone, so a task that runs again learns the same.
         masked = np.random.default_rng(len(tokens)).random(len(tokens)) < MASKED_SHARE
         at = np.flatnonzero(masked)
@@ -161,48 +183,80 @@ def train_on(texts: Iterator[str | None], frequent: list[str], weights: np.ndarr
     return weights, seen
 
 
-def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
-    """The most frequent words of all documents; ties go by the word."""
-    counts = docs.select(F.explode(spaced_words(F.col(text))).alias("word")).groupBy("word").count()
-    return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()]
-
-
-def train(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) -> tuple[list[str], np.ndarray]:
-    """The frequent words and network weights learned from all of ``docs``."""
+def learn_words(docs: DataFrame, text: str = "text") -> Vocabulary:
+    """The vocabulary of all documents: the most frequent words (ties go by the word) have ids of their own."""
+    counts = materialize(docs.select(F.explode(spaced_words(F.col(text))).alias("word")).groupBy("word").count())
+    frequent = [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()]
+    least = (counts.agg(F.sum("count")).first()[0] or 0) ** 0.5 / COUNTED
+    own_id = F.broadcast(docs.sparkSession.createDataFrame([(w,) for w in frequent], "word string"))
+    hashed = (counts.join(own_id, "word", "left_anti")
+              .withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(HASHED)).cast("int")))
+    counted = hashed.filter(F.col("count") >= least).toPandas()
+    rare = F.col("count") < least
+    sums = hashed.groupBy("bucket").agg(F.sum("count").alias("all"), F.sum(F.when(rare, F.col("count"))).alias("rest"),
+                                        F.count(F.when(rare, 1)).alias("others")).toPandas().fillna(0)
+    # One more word seen once stands for those that the corpus lacks.
+    total, rest = np.ones(HASHED), np.ones(HASHED)
+    total[sums["bucket"]] = sums["all"] + 1
+    rest[sums["bucket"]] = (sums["rest"] + 1) / (sums["others"] + 1)
+    bucket = counted["bucket"].to_numpy(np.int64)
+    return Vocabulary(
+        frequent + counted["word"].tolist(),
+        np.concatenate((1 + HASHED + np.arange(len(frequent)), 1 + bucket, 1 + np.arange(HASHED))),
+        np.log(np.concatenate((np.ones(len(frequent)), counted["count"].to_numpy(float) / total[bucket], rest / total))))
+
+
+def _average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The mean weights of each part, from rows (part, weights, seen)."""
+    sums: dict[int, np.ndarray] = {}
+    seen: dict[int, int] = {}
+    for batch in batches:
+        for part, weights, count in zip(batch["part"], batch["weights"], batch["seen"]):
+            sums[part] = sums.get(part, 0) + np.asarray(weights, np.float64) * count
+            seen[part] = seen.get(part, 0) + count
+    if sums:
+        yield pd.DataFrame({"part": list(sums), "weights": [sums[p] / seen[p] for p in sums], "seen": list(seen.values())})
+
+
+def train(docs: DataFrame, text: str = "text", rounds: int = ROUNDS) -> tuple[Vocabulary, np.ndarray]:
+    """The vocabulary and network weights learned from all of ``docs``."""
     spark = docs.sparkSession
     ship_to_workers(spark, panelcast)
-    words, weights = frequent_words(docs, text), initial_weights()
-    part = F.pmod(F.xxhash64(text), F.lit(rounds))
+    vocabulary, weights = learn_words(docs, text), initial_weights()
+    turn = F.pmod(F.xxhash64(text), F.lit(rounds))
+    schema = "part int, weights array<float>, seen long"
     for number in range(rounds):
-        shared = spark.sparkContext.broadcast((words, weights))
+        shared = spark.sparkContext.broadcast((vocabulary, weights))
 
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             new, seen = train_on((t for b in batches for t in b["text"]), *shared.value)
             if seen:
-                yield pd.DataFrame({"weights": [new], "seen": [seen]})
+                yield pd.DataFrame({"part": range(PARTS), "weights": np.array_split(new, PARTS), "seen": seen})
 
-        learned = docs.filter(part == number).select(F.col(text).alias("text")).mapInPandas(
-            learn, "weights array<float>, seen long")
-        means = (learned.select("seen", F.posexplode("weights").alias("place", "value")).groupBy("place")
-                 .agg((F.sum(F.col("value") * F.col("seen")) / F.sum("seen")).alias("value")).toPandas())
-        if len(means):  # one row per weight of the network, whatever the corpus
-            weights = means.sort_values("place")["value"].to_numpy(np.float32)
-    return words, weights
+        learned = docs.filter(turn == number).select(F.col(text).alias("text")).mapInPandas(learn, schema)
+        means = learned.repartition(PARTS, "part").mapInPandas(_average, schema).toPandas()
+        if len(means):  # the weights of one network, whatever the corpus
+            weights = np.concatenate(means.sort_values("part")["weights"].tolist()).astype(np.float32)
+    return vocabulary, weights
 
 
-def score_documents(docs: DataFrame, words: list[str], weights: np.ndarray, text: str = "text") -> DataFrame:
-    """``docs`` with n_tokens, log_likelihood and mean_log_likelihood."""
+def score_documents(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, text: str = "text") -> DataFrame:
+    """``docs`` with n_tokens, log_likelihood and mean_log_likelihood, in place of columns that have these names."""
     spark = docs.sparkSession
     ship_to_workers(spark, panelcast)
-    shared = spark.sparkContext.broadcast((words, weights))
+    shared = spark.sparkContext.broadcast((vocabulary, weights))
 
-    @F.pandas_udf("n_tokens long, log_likelihood double")
+    @F.pandas_udf("n_tokens long, log_likelihood double, mean_log_likelihood double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        ids, net = TokenIds(shared.value[0]), layers(shared.value[1])
+        (words, ids, log_shares), net = shared.value[0], layers(shared.value[1])
+        entries = Entries(words)
         for texts in batches:
-            rows = [(len(tokens), log_probabilities(net, tokens)) for tokens in map(ids.of, texts)]
-            yield pd.DataFrame(rows, columns=["n_tokens", "log_likelihood"])
-
-    return (docs.withColumn("_scored", score(F.col(text))).select(*docs.columns, "_scored.*")
-            .withColumn("mean_log_likelihood",
-                        F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens"))))
+            rows = []
+            for found in map(entries.of, texts):
+                total = log_probabilities(net, ids[found]) + float(log_shares[found].sum())
+                rows.append((len(found), total, total / len(found) if len(found) else None))
+            yield pd.DataFrame(rows, columns=["n_tokens", "log_likelihood", "mean_log_likelihood"])
+
+    new = ("n_tokens", "log_likelihood", "mean_log_likelihood")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in new]
+    return docs.select(F.struct(*kept).alias("doc"), score(F.col(text)).alias("scored")).select("doc.*", "scored.*")

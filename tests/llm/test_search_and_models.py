@@ -100,6 +100,26 @@ def test_language_model_prefers_the_order_it_has_seen(spark):
     assert scores[3].log_likelihood == scores[4].log_likelihood == 0 and scores[3].mean_log_likelihood is None
 
 
+def test_words_of_one_hashed_id_share_its_probability(spark):
+    words = [f"w{k}" for k in range(6000)]
+    lines = [" ".join(words[:masked_lm.FREQUENT] * 60)] + [" ".join(words[k::7]) for k in range(7)]
+    lines += [" ".join(words[masked_lm.FREQUENT:masked_lm.FREQUENT + 900] * 40)]
+    vocabulary = masked_lm.learn_words(corpus(spark, [(k, line, "a") for k, line in enumerate(lines)]))
+    entries, bucket = masked_lm.Entries(vocabulary.words), {}
+    for word in words:
+        bucket.setdefault(int(vocabulary.ids[entries[word]]), []).append(float(np.exp(vocabulary.log_shares[entries[word]])))
+    assert len(vocabulary.words) == masked_lm.FREQUENT + 900
+    shared = {i: shares for i, shares in bucket.items() if i <= masked_lm.HASHED}
+    assert all(0.49 < sum(shares) < 1 for shares in shared.values())
+    assert any(max(shares) > 30 * min(shares) for shares in shared.values())
+
+
+def test_language_model_counts_words_as_the_corpus_does_and_replaces_columns(spark):
+    docs = spark.createDataFrame([(1, "a\u00a0b c\x1cd\te", "old"), (2, None, "old")], "doc_id long, text string, n_tokens string")
+    scores = {r.doc_id: r for r in masked_lm.score_documents(docs, *masked_lm.train(docs)).collect()}
+    assert (scores[1].n_tokens, scores[2].n_tokens) == (3, 0)
+
+
 def test_empty_tables(spark):
     docs = corpus(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
