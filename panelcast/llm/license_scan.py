@@ -9,14 +9,18 @@ the share of the template's shingles in the window is computed exactly.
 A MinHash value can only be shared through a shared shingle, so windows without
 any shingle of a template need no MinHash; leaving them out changes nothing.
 
-Null and blank texts match nothing. A template of fewer words than a shingle has
-one shingle, of all its words, and is found only where it makes up a whole text.
+Null and blank texts and templates match nothing. A template of fewer words than a
+shingle has one shingle, of all its words; documents get shingles of that length too,
+so it is found wherever its words stand.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from panelcast.llm.license_notices import NOTICES
 from panelcast.llm.text import plain_words, window_hashes
 from panelcast.operators.joins import lookup_join
 from panelcast.session import materialize
@@ -27,23 +31,6 @@ MIN_CONTAINMENT = 0.8
 #: single shingle), so its similarity is at least 0.4 and all bands differ with probability 0.6^20 < 0.0001.
 BANDS = 20
 
-#: Notices of widely used licences, in the words that works carry.
-NOTICES = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "MIT-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-                 "and associated documentation files (the \"Software\"), to deal in the Software without restriction",
-    "BSD-conditions": "Redistribution and use in source and binary forms, with or without modification, are "
-                      "permitted provided that the following conditions are met",
-    "Apache-2.0-header": "you may not use this file except in compliance with the License. You may obtain a copy "
-                         "of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "GPL-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                  "GNU General Public License as published by the Free Software Foundation",
-}
-
 
 def notice_templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(NOTICES.items()), "license string, notice string")
@@ -58,14 +45,26 @@ def _minhash_bands(shingles):
 def scan_licenses(docs: DataFrame, templates: DataFrame, id_column: str = "doc_id", text: str = "text",
                   min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """Per document and licence found: id, license, the best containment and the word it starts near."""
+    words = materialize(templates.select("license", plain_words(F.col("notice")).alias("words")).filter(F.size("words") > 0)
+                        .withColumn("length", F.least(F.size("words"), F.lit(SHINGLE_WORDS))))
+    lengths = [r["length"] for r in words.select("length").distinct().collect()]  # five at most
+    named = docs.select(F.col(id_column).alias("id"), plain_words(F.col(text)).alias("words"))
+    found = [_scan(named, words.filter(F.col("length") == n), n) for n in sorted(lengths) or [SHINGLE_WORDS]]
+    return (reduce(DataFrame.union, found).filter(F.col("containment") >= min_containment)
+            .groupBy("id", "license").agg(F.max("containment").alias("containment"),
+                                          F.max_by("start", F.struct("containment", -F.col("start"))).alias("start"))
+            .withColumnRenamed("id", id_column))
+
+
+def _scan(docs: DataFrame, templates: DataFrame, length: int) -> DataFrame:
+    """Windows of ``docs`` (id, words) that meet ``templates`` (license, words): id, license, start, containment."""
     known = materialize(
-        templates.select("license", plain_words(F.col("notice")).alias("words"))
-        .select("license", F.array_distinct(window_hashes(F.col("words"), SHINGLE_WORDS)).alias("template"))
-        .filter(F.size("template") > 0).withColumn("width", F.size("template"))
+        templates.select("license", F.array_distinct(window_hashes(F.col("words"), length)).alias("template"))
+        .withColumn("width", F.size("template"))
         .withColumn("stride", F.greatest(F.floor(F.col("width") / 4), F.lit(1)).cast("int")))
     shingles = known.select(F.explode("template").alias("shingle"), "width", "stride").distinct()
 
-    hashed = docs.select(F.col(id_column).alias("id"), window_hashes(plain_words(F.col(text)), SHINGLE_WORDS).alias("all"))
+    hashed = docs.select("id", window_hashes(F.col("words"), length).alias("all"))
     tokens = hashed.select("id", "all", F.posexplode("all").alias("position", "shingle"))
     hits = lookup_join(tokens, shingles, ["shingle"], "inner", derived=True)
     # Windows start every stride and hold width + stride shingles; these hold the position.
@@ -80,7 +79,4 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, id_column: str = "doc_i
              .select("license", "template", "width", "_band.*"))
     pairs = lookup_join(banded, bands, ["width", "band", "value"], "inner", derived=True)
     contained = F.size(F.array_intersect("template", "shingles")) / F.col("width")
-    return (pairs.withColumn("containment", contained).filter(F.col("containment") >= min_containment)
-            .groupBy("id", "license").agg(F.max("containment").alias("containment"),
-                                          F.max_by("start", F.struct("containment", -F.col("start"))).alias("start"))
-            .withColumnRenamed("id", id_column))
+    return pairs.select("id", "license", "start", contained.alias("containment"))

@@ -49,13 +49,24 @@ def test_exact_phrases_match_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, n in expected.items() if not n}
 
 
-def test_licence_notices_are_found_anywhere(spark):
+def test_licence_notices_are_found_as_by_brute_force(spark):
     notices = license_scan.NOTICES
     rows = odd_rows() + [(100 + k, f"{prose(k, 37 * k)} {text.upper()} {prose(k + 50, 200)}", "a")
                          for k, text in enumerate(notices.values())]
+    rows += [(200, "all rights are reserved", "a"), (201, "All rights reserved", "a"), (202, "rights reserved all", "a")]
     found = license_scan.scan_licenses(corpus(spark, rows), license_scan.notice_templates(spark)).collect()
-    assert {(r.doc_id, r.license) for r in found} == {(100 + k, name) for k, name in enumerate(notices)}
-    assert all(r.containment == 1 for r in found)
+
+    def shingles(text: str | None, n: int) -> set[tuple]:
+        words = re.findall("[a-z0-9]+", (text or "").lower())
+        return {tuple(words[k:k + n]) for k in range(len(words) - n + 1)}
+
+    expected = set()
+    for name, notice in notices.items():
+        n = min(5, len(re.findall("[A-Za-z0-9]+", notice)))
+        wanted = shingles(notice, n)
+        expected |= {(i, name) for i, text, _ in rows if len(wanted & shingles(text, n)) >= 0.8 * len(wanted)}
+    assert {(r.doc_id, r.license) for r in found} == expected
+    assert {(100 + k, name) for k, name in enumerate(notices)} | {(201, "all-rights-reserved")} <= expected
 
 
 def test_classifier_separates_held_out_texts(spark):
