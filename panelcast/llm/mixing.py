@@ -3,16 +3,15 @@
 Each document gets a rate: how often the mix takes it on average. Among all
 rates that give every source its target number of words, entropy balancing
 picks those closest (in word-weighted relative entropy) to the documents' base
-weights. Its solution tilts the base weights exponentially,
+weights, which grow with a document's length, as long texts teach more context. Its solution tilts the base weights exponentially,
 ``rate = min(cap, weight * exp(tilt of the source))``, and the tilts minimise a
 convex dual function. Newton steps find them; every step is one aggregation, and
 the tilts stay in a table, so neither documents nor sources meet on the driver.
 
 Rates are then rounded to whole copies. Every document gets the whole part of
-its rate. The fractions of a source's documents say how many more words it
-needs; documents are drawn for them in a pseudo-random order that depends only
-on the data, until the words are reached, and one last document is chosen by its
-size to fill the remaining gap. So reruns agree.
+its rate. For the words that a source still lacks, documents are drawn by the
+fractions of their rates, in a pseudo-random order that depends only on the data,
+and then documents whose size fits what is left. So reruns agree.
 
 Null or blank texts have size 0 and are never copied beyond the whole part of
 their rate. Documents without a source form a source of their own.
@@ -41,6 +40,14 @@ def source_key(source: Column) -> Column:
     return F.when(source.isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), source.cast("string")))
 
 
+def base_weight(size: Column) -> Column:
+    """A document's weight before balancing: one more for each doubling of its words.
+
+    So there are at most 64 weights, and balancing works on their totals instead of on documents.
+    """
+    return F.length(F.bin(size)).cast("double")
+
+
 def share_targets(sizes: DataFrame, weights: list[float], share: float, cap: float = MAX_COPIES) -> DataFrame:
     """``sizes`` (key, source_size) with ``target``, the words that the mix takes of each source.
 
@@ -86,10 +93,10 @@ def balanced_tilts(docs: DataFrame, targets: DataFrame, cap: float = MAX_COPIES)
         steps = materialize(groups.join(free, "key").groupBy("key").agg(
             (F.log(F.first("target") / words) * words / slope).alias("_step")))
         if (steps.agg(F.max(F.abs("_step"))).first()[0] or 0.0) <= TOLERANCE:
-            break
+            return tilts
         tilts = (tilts.join(steps, "key", "left")
                  .withColumn("tilt", F.col("tilt") + F.coalesce("_step", F.lit(0.0))).drop("_step"))
-    return tilts
+    raise RuntimeError(f"the mix did not reach its targets within {MAX_STEPS} steps")
 
 
 def mix_copies(docs: DataFrame, targets: DataFrame, cap: int = MAX_COPIES) -> DataFrame:
@@ -97,38 +104,38 @@ def mix_copies(docs: DataFrame, targets: DataFrame, cap: int = MAX_COPIES) -> Da
     tilts = balanced_tilts(docs, targets, cap)
     tilted = F.when(F.col("target") > 0, F.col("weight") * F.exp("tilt")).otherwise(0.0)
     draw = (F.pmod(F.xxhash64("id", "size", F.lit("draw")), F.lit(1 << 40)) + 1) / F.lit(float(1 << 40))
-    rated = materialize(
-        lookup_join(docs, tilts, ["key"])
-        .withColumn("rate", F.least(F.lit(float(cap)), tilted)).drop("tilt")
-        .withColumn("_whole", F.floor(F.col("rate") + 1e-9))
-        .withColumn("_fraction", F.greatest(F.col("rate") - F.col("_whole"), F.lit(0.0))))
-    open_ = (F.col("_fraction") > 1e-9) & (F.col("size") > 0)
-    drawn = _draw_fractions(rated.filter(open_).withColumn("_order", draw / F.col("_fraction")))
-    return (rated.filter(~open_).withColumn("_extra", F.lit(0)).unionByName(drawn)
-            .withColumn("copies", (F.col("_whole") + F.col("_extra")).cast("long"))
-            .drop("_whole", "_fraction", "_extra"))
-
-
-def _draw_fractions(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_extra``: 1 for the documents drawn to supply the words of all fractions.
-
-    In the order given, a document comes before the stop about as often as its
-    fraction says. The one that best fills what is then missing is added.
+    rated = (lookup_join(docs, tilts, ["key"])
+             .withColumn("rate", F.least(F.lit(float(cap)), tilted)).drop("tilt")
+             .withColumn("copies", F.floor(F.col("rate") + 1e-9)))
+    fraction = F.col("rate") - F.col("copies")
+    drawn = _add_copies(rated, fraction > 1e-9, draw / fraction, 1)
+    # Where a long document ended the draw too early, others of fitting size supply the rest.
+    return _add_copies(drawn, (F.col("copies") < cap) & (F.col("size") < 2 * F.col("_missing")), draw, 2)
+
+
+def _add_copies(docs: DataFrame, room: Column, order: Column, reach: int) -> DataFrame:
+    """One more copy of documents with ``room`` for it, in ``order``, until their source has its target's words.
+
+    Of the others, the document that best fills the gap then left is added, if it is
+    shorter than ``reach`` gaps. ``room`` may refer to the words ``_missing`` at the start.
     """
-    placed = _words_before(docs)
-    wanted = docs.groupBy("key").agg(F.sum(F.col("_fraction") * F.col("size")).alias("_wanted"))
-    placed = materialize(lookup_join(placed, wanted, ["key"], derived=True)
-                         .withColumn("_taken", F.col("_before") + F.col("size") <= F.col("_wanted")))
-    missing = placed.groupBy("key").agg(
-        (F.first("_wanted") - F.sum(F.when(F.col("_taken"), F.col("size")).otherwise(0))).alias("_missing"))
-    gap = F.abs(F.col("size") - F.col("_missing"))
-    last = (lookup_join(placed.filter(~F.col("_taken")), missing, ["key"], "inner", derived=True)
-            .filter(gap < F.col("_missing"))
-            .groupBy("key").agg(F.min(F.struct(gap.alias("gap"), "_place")).alias("_last")))
+    docs = materialize(docs)
+    missing = docs.groupBy("key").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("_missing"))
+    docs = lookup_join(docs, missing, ["key"], derived=True)
+    open_ = room & (F.col("size") > 0)
+    placed = materialize(_words_before(docs.filter(open_).withColumn("_order", order))
+                         .withColumn("_taken", F.col("_before") + F.col("size") <= F.col("_missing")))
+    gaps = placed.groupBy("key").agg(
+        (F.first("_missing") - F.sum(F.when(F.col("_taken"), F.col("size")).otherwise(0))).alias("_gap"))
+    off = F.abs(F.col("size") - F.col("_gap"))
+    last = (lookup_join(placed.filter(~F.col("_taken")), gaps, ["key"], "inner", derived=True)
+            .filter(F.col("size") < reach * F.col("_gap"))
+            .groupBy("key").agg(F.min(F.struct(off.alias("off"), "id", "size", "_place")).alias("_last")))
     chosen = F.col("_taken") | F.coalesce(F.col("_last")["_place"] == F.col("_place"), F.lit(False))
-    return (lookup_join(placed, last, ["key"], derived=True)
-            .withColumn("_extra", chosen.cast("int"))
-            .drop("_order", "_before", "_place", "_wanted", "_taken", "_last"))
+    added = (lookup_join(placed, last, ["key"], derived=True)
+             .withColumn("copies", F.col("copies") + chosen.cast("int"))
+             .drop("_order", "_before", "_place", "_taken", "_last"))
+    return docs.filter(~open_).unionByName(added).drop("_missing")
 
 
 def _words_before(docs: DataFrame) -> DataFrame:
@@ -152,9 +159,9 @@ def _words_before(docs: DataFrame) -> DataFrame:
 
 
 def mix_sizes(sized: DataFrame, weights: list[float], share: float, cap: int = MAX_COPIES) -> DataFrame:
-    """The mix of documents given by id, key (their source) and size, all with the same base weight."""
+    """The mix of documents given by id, key (their source) and size."""
     sizes = materialize(sized.groupBy("key").agg(F.sum("size").alias("source_size")))
-    return mix_copies(sized.withColumn("weight", F.lit(1.0)), share_targets(sizes, weights, share, cap), cap)
+    return mix_copies(sized.withColumn("weight", base_weight(F.col("size"))), share_targets(sizes, weights, share, cap), cap)
 
 
 def mix_documents(docs: DataFrame, weights: list[float], share: float, cap: int = MAX_COPIES,
