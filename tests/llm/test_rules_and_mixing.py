@@ -110,6 +110,15 @@ def test_tilts_solve_uneven_base_weights(spark):
     assert sum(10 * r for r in rates) == pytest.approx(800, rel=1e-6) and max(rates) <= 2
 
 
+def test_longer_documents_are_taken_more_often(spark, monkeypatch):
+    sized = spark.createDataFrame([(i, "0a", 2 ** (i % 12)) for i in range(1200)], "id long, key string, size long")
+    copies = {r["size"]: r.n for r in mixing.mix_sizes(sized, [1.0], 1.9).groupBy("size").agg(F.sum("copies").alias("n")).collect()}
+    assert copies[2048] == 200 > copies[512] > copies[32] > copies[2]
+    monkeypatch.setattr(mixing, "MAX_STEPS", 2)  # the cap makes the condition curved, so this is too few
+    with pytest.raises(RuntimeError, match="did not reach"):
+        mixing.mix_sizes(sized, [1.0], 1.9)
+
+
 def test_empty_tables(spark):
     docs = corpus(spark, [])
     for result in (host_rules.keep_good_documents(docs), line_spread.drop_boilerplate(docs),
