@@ -17,6 +17,9 @@ hashes by Spark narrow the search:
 4. in the steps left, single strings are compared. They differ only in the few bytes on
    either side of what is common, which each step carries, so texts are not read again.
 
+What looks equal by these hashes counts as repeated only if a second, unrelated hash of
+the bytes themselves is equal too: 64 bits alone would confuse some strings of a large corpus.
+
 Counts are summed map-side first, so a passage that a third of all texts share
 loads no task more than others. Null texts are empty; texts shorter than
 ``LENGTH`` lose nothing.
@@ -29,6 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
+from xxhash import xxh3_64_intdigest
 
 import panelcast
 from panelcast.llm.text import WorkTables, as_frames, document_key
@@ -90,23 +94,29 @@ def text_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
+def byte_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Second hashes of stretches, which confirm that equal polynomial hashes mean equal bytes."""
+    raw = data.tobytes()
+    return np.fromiter((xxh3_64_intdigest(raw[a:b]) for a, b in zip(start.tolist(), end.tolist())), np.uint64, len(start))
+
+
 def cells(text: str | None) -> tuple[np.ndarray, ...]:
-    """Cells of a text: first and last start, place, the hash at the place and the hash of all their strings."""
-    found = [[np.empty(0, np.int64)] * 3 + [np.empty(0, np.uint64)] * 2]
+    """Cells of a text: first and last start, place, the hash at the place and both hashes of all their strings."""
+    found = [[np.empty(0, np.int64)] * 3 + [np.empty(0, np.uint64)] * 3]
     for at, data in _pieces(text_bytes(text)):
         hashes, n = PrefixHashes(data), len(data) - LENGTH + 1
         place = _places(hashes, n)
         first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
         last = np.append(first[1:], n) - 1
         found.append([first + at, last + at, place[first] + at, hashes.of(place[first], place[first] + REACH),
-                      hashes.of(first, last + LENGTH)])
+                      hashes.of(first, last + LENGTH), byte_hashes(data, first, last + LENGTH)])
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def steps(text: str | None, spans: list[tuple[int, int, int]]) -> tuple[np.ndarray, ...]:
     """Steps that the starts of ``spans`` (first, last, place) lie in.
 
-    Gives their first and last start within the text, the hash of the bytes common to all
+    Gives their first and last start within the text, both hashes of the bytes common to all
     their strings, and the bytes ``before`` and ``after`` these that some strings have.
     """
     data = text_bytes(text)
@@ -122,7 +132,7 @@ def steps(text: str | None, spans: list[tuple[int, int, int]]) -> tuple[np.ndarr
     before, after = np.empty(len(begin), object), np.empty(len(begin), object)
     before[:] = [raw[a:b] for a, b in zip(first, inner)]
     after[:] = [raw[a:a + STEP - 1] for a in begin + LENGTH]
-    return first, last, common, before, after
+    return first, last, common, byte_hashes(data, inner, begin + LENGTH), before, after
 
 
 def covered_runs(firsts: np.ndarray, lasts: np.ndarray) -> list[tuple[int, int]]:
@@ -144,12 +154,12 @@ def without_runs(data: np.ndarray, runs: list[tuple[int, int]]) -> bytes:
     return data[keep].tobytes()
 
 
-def _seen_again(table: DataFrame, column: str) -> DataFrame:
-    return table.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(column)
+def _seen_again(table: DataFrame, *columns: str) -> DataFrame:
+    return table.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(*columns)
 
 
 def _compared(spans: DataFrame, work: WorkTables, name: str) -> tuple[DataFrame, DataFrame]:
-    """The ``spans`` (common, whole, key, first, last, ...) that occur again as a whole, and those to look into.
+    """The ``spans`` (common, whole, check, key, first, last, ...) that occur again as a whole, and those to look into.
 
     A span is looked into if others have its common bytes but none is like it. Its strings may
     also lie in spans that repeat, of which one copy each is enough.
@@ -158,11 +168,11 @@ def _compared(spans: DataFrame, work: WorkTables, name: str) -> tuple[DataFrame,
     found = work.write(spans, name)
     common = work.write(_seen_again(found, "common"), f"common_{name}")
     shared = work.write(found.join(common, "common"), f"shared_{name}", name)
-    whole = work.write(_seen_again(shared, "whole"), f"whole_{name}")
-    judged = work.write(shared.join(whole.withColumn("repeated", F.lit(True)), "whole", "left")
+    whole = work.write(_seen_again(shared, "whole", "check"), f"whole_{name}")
+    judged = work.write(shared.join(whole.withColumn("repeated", F.lit(True)), ["whole", "check"], "left")
                         .withColumn("repeated", F.col("repeated").isNotNull()), f"judged_{name}", f"shared_{name}")
     repeated, single = judged.filter("repeated").drop("repeated"), judged.filter("not repeated").drop("repeated")
-    partners = (repeated.groupBy("whole").agg(F.min(F.struct(*single.columns)).alias("span")).select("span.*")
+    partners = (repeated.groupBy("whole", "check").agg(F.min(F.struct(*single.columns)).alias("span")).select("span.*")
                 .join(single.select("common").distinct(), "common", "left_semi").select(*single.columns))
     return repeated.select("key", "first", "last"), single.union(partners)
 
@@ -171,12 +181,13 @@ def _repeated_strings(open_steps: DataFrame, work: WorkTables) -> DataFrame:
     """The single strings of steps that occur in more than one of them."""
     n_before, n_after, i = F.length("before"), F.length("after"), F.col("i")
     rest = F.lit(STEP - 1) - i
+    ends = [F.substring("before", n_before - rest + 1, rest), F.substring("after", F.lit(1), i), i]
     strings = work.write(
         open_steps.withColumn("i", F.explode(F.sequence(F.lit(STEP - 1) - n_before, n_after))).select(
             "key", (F.col("first") + n_before + i - (STEP - 1)).alias("first"),
-            F.xxhash64("common", F.substring("before", n_before - rest + 1, rest),
-                       F.substring("after", F.lit(1), i), i).alias("hash")), "strings")
-    return strings.join(_seen_again(strings, "hash"), "hash").select("key", "first", F.col("first").alias("last"))
+            F.xxhash64("common", *ends).alias("hash"), F.xxhash64("common_check", *ends).alias("check")), "strings")
+    return (strings.join(_seen_again(strings, "hash", "check"), ["hash", "check"])
+            .select("key", "first", F.col("first").alias("last")))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -185,29 +196,33 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         def found() -> Iterator[dict[str, np.ndarray]]:
             for batch in batches:
                 for key, text in zip(batch["key"], batch["text"]):
-                    first, last, place, common, whole = cells(text)
+                    first, last, place, common, whole, check = cells(text)
                     if len(first):
                         yield {"key": np.full(len(first), key), "first": first, "last": last, "place": place,
-                               "common": common.view(np.int64), "whole": whole.view(np.int64)}
+                               "common": common.view(np.int64), "whole": whole.view(np.int64),
+                               "check": check.view(np.int64)}
         return as_frames(found())
 
     def cut_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def found() -> Iterator[dict[str, np.ndarray]]:
             for batch in batches:
                 for key, text, spans in zip(batch["key"], batch["text"], batch["open"]):
-                    first, last, common, before, after = steps(text, [(s["first"], s["last"], s["place"]) for s in spans])
+                    first, last, common, check, before, after = steps(
+                        text, [(s["first"], s["last"], s["place"]) for s in spans])
                     yield {"key": np.full(len(first), key), "first": first, "last": last,
-                           "common": common.view(np.int64), "before": before, "after": after}
+                           "common": common.view(np.int64), "common_check": check.view(np.int64),
+                           "before": before, "after": after}
         return as_frames(found())
 
     work = WorkTables(docs.sparkSession)
     whole_cells, open_cells = _compared(docs.select("key", "text").mapInPandas(
-        cut, "key long, first int, last int, place int, common long, whole long"), work, "cells")
+        cut, "key long, first int, last int, place int, common long, whole long, check long"), work, "cells")
     edges = open_cells.groupBy("key").agg(F.collect_set(F.struct("first", "last", "place")).alias("open"))
     found = docs.join(edges, "key").select("key", "text", "open").mapInPandas(
-        cut_steps, "key long, first int, last int, common long, before binary, after binary")
+        cut_steps, "key long, first int, last int, common long, common_check long, before binary, after binary")
     whole_steps, open_steps = _compared(
-        found.withColumn("whole", F.xxhash64("common", "before", "after")), work, "steps")
+        found.withColumn("whole", F.xxhash64("common", "before", "after"))
+        .withColumn("check", F.xxhash64("common_check", "before", "after")), work, "steps")
     return (whole_cells.union(whole_steps).union(_repeated_strings(open_steps, work))
             .groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
 
