@@ -7,11 +7,12 @@ import pandas as pd
 import pytest
 
 from panelcast.config import FEATURE_COLUMNS
+from panelcast.models import runner
 from panelcast.models.arima import SeasonalArima, difference
 from panelcast.models.lstm import SequenceNetworks
 from panelcast.models.runner import FALLBACK, fit_and_predict, run_block
 from panelcast.models.replay import next_window_features
-from panelcast.models.trees import BoostedTrees
+from panelcast.models.trees import BoostedTrees, fit_together
 from panelcast.models.trend import TrendSeasonal
 
 WEEKS = 260
@@ -83,6 +84,39 @@ def test_tree_round_trip_and_holiday_jump():
     assert m.predict(hot[None, :])[0] > m.predict(cold[None, :])[0] + 10
 
 
+def test_trees_grown_together_are_those_grown_alone():
+    rng = np.random.default_rng(2)
+    samples = [(np.column_stack([rng.normal(size=n), rng.integers(0, 4, n), np.ones(n)]), rng.normal(size=n)) for n in (90, 1, 40, 2)]
+    together = fit_together([BoostedTrees(n_trees=30) for _ in samples], samples)
+    for model, (x, y) in zip(together, samples):
+        alone = BoostedTrees(n_trees=30).fit(x, y)
+        assert np.array_equal(model.nodes, alone.nodes) and np.array_equal(model.roots, alone.roots) and model.base == alone.base
+
+
+def test_every_split_is_the_best_one_by_brute_force():
+    rng = np.random.default_rng(6)
+    x, y = np.column_stack([rng.normal(size=60), rng.integers(0, 5, 60), rng.integers(0, 2, 60)]), rng.normal(size=60)
+    nodes = BoostedTrees(n_trees=1, max_depth=3, subsample=1.0, colsample=1.0).fit(x, y).nodes
+    checked, open_ = 0, [(0, np.arange(60))]
+
+    def gain(feature, threshold, rows):
+        sides = [y[rows][side] - y.mean() for side in (x[rows, feature] <= threshold, x[rows, feature] > threshold)]
+        return sum(s.sum() ** 2 / (len(s) + 1) for s in sides)
+
+    while open_:
+        node, rows = open_.pop()
+        feature, threshold, left, right, value = nodes[node]
+        assert np.isclose(value, 0.05 * (y[rows] - y.mean()).sum() / (len(rows) + 1))
+        if feature < 0:
+            continue
+        best = max(gain(j, v, rows) for j in range(3) for v in np.unique(x[rows, j])[:-1])
+        assert np.isclose(gain(int(feature), threshold, rows), best)
+        below = x[rows, int(feature)] <= threshold
+        open_ += [(int(left), rows[below]), (int(right), rows[~below])]
+        checked += 1
+    assert checked >= 5
+
+
 def test_lstm_gradients_match_finite_differences():
     net = SequenceNetworks([3], units=(5, 3))
     rng = np.random.default_rng(0)
@@ -169,6 +203,17 @@ def test_tree_forecast_horizons_are_prefixes():
     assert np.allclose(p8[:4], p4)
 
 
+@pytest.mark.parametrize("family", ["XGBoost (fallback)"])
+def test_trees_of_a_block_are_fitted_in_one_pass(family, monkeypatch):
+    passes = []
+    monkeypatch.setattr(runner, "fit_together", lambda models, samples: passes.append(len(models)) or fit_together(models, samples))
+    rng = np.random.default_rng(12)
+    series = [_group(100 + rng.normal(size=60).cumsum(), family).assign(state=f"S{k}") for k in range(5)]
+    together = run_block(series)
+    assert passes == [5]
+    pd.testing.assert_frame_equal(together, pd.concat([run_block([g]) for g in series], ignore_index=True))
+
+
 def test_next_window_features_match_the_short_history_rules():
     assert next_window_features([2, 4, 9]) == [9.0, 5.0, 5.0, 5.0, 0.0, 5.0, 0.0]
     ramp = list(range(1, 41))
