@@ -203,7 +203,7 @@ def test_tree_forecast_horizons_are_prefixes():
     assert np.allclose(p8[:4], p4)
 
 
-@pytest.mark.parametrize("family", ["XGBoost (fallback)"])
+@pytest.mark.parametrize("family", ["XGBoost (fallback)", "XGBoost"])
 def test_trees_of_a_block_are_fitted_in_one_pass(family, monkeypatch):
     passes = []
     monkeypatch.setattr(runner, "fit_together", lambda models, samples: passes.append(len(models)) or fit_together(models, samples))
