@@ -214,6 +214,14 @@ def test_trees_of_a_block_are_fitted_in_one_pass(family, monkeypatch):
     pd.testing.assert_frame_equal(together, pd.concat([run_block([g]) for g in series], ignore_index=True))
 
 
+def test_tree_blocks_are_larger_than_those_of_networks(monkeypatch):
+    blocks = []
+    monkeypatch.setattr(runner, "run_block", lambda held, *_: blocks.append([g["model"].iloc[0] for g in held]))
+    rows = pd.concat([_group(np.arange(20.0), family).assign(state=f"S{k:02}") for family in ("LSTM", "XGBoost") for k in range(32)])
+    list(runner.run_sorted(iter([rows.iloc[:700], rows.iloc[700:]])))
+    assert blocks == [["LSTM"] * 8] * 4 + [["XGBoost"] * 16] * 2
+
+
 def test_next_window_features_match_the_short_history_rules():
     assert next_window_features([2, 4, 9]) == [9.0, 5.0, 5.0, 5.0, 0.0, 5.0, 0.0]
     ramp = list(range(1, 41))
