@@ -57,13 +57,13 @@ def _run(writer, trigger: dict | None):
     return query
 
 
-def _write_once(out_dir: str, change: Callable[[DataFrame], DataFrame], schema: str, partition_by: list[str] | None = None):
+def _write_once(out_dir: str, change: Callable[[DataFrame], DataFrame], schema: str):
     """Writes ``change`` of each micro-batch to its own folder, unless an attempt before a restart completed it."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         folder = f"{out_dir}/batch_id={batch_id}"
         done = read_if_present(batch.sparkSession, folder, schema)
         if done is None or done.limit(1).count() == 0:
-            write_parquet(change(batch), f"{folder}/attempt={uuid.uuid4().hex}", partition_by)
+            write_parquet(change(batch), f"{folder}/attempt={uuid.uuid4().hex}")
     return write_batch
 
 
@@ -83,14 +83,12 @@ def start_ingest_stream(spark: SparkSession, rows_folder: str, read_uploads: Cal
         return ingest_ops.for_storage(ingest_ops.classify_rows(batch, read_uploads()))
 
     return _run(rows.writeStream.option("checkpointLocation", checkpoint_dir)
-                .foreachBatch(_write_once(out_dir, classify, INGESTED_SCHEMA, ["outcome"])), trigger)
+                .foreachBatch(_write_once(out_dir, classify, INGESTED_SCHEMA)), trigger)
 
 
 def read_ingest_output(spark: SparkSession, out_dir: str) -> StreamIngestOutput:
     stored = spark.read.schema(INGESTED_SCHEMA).parquet(out_dir)
-    return StreamIngestOutput(
-        ingest_ops.clean_observations(stored.filter(F.col("outcome") == "kept")),
-        ingest_ops.quarantined_rows(stored.filter(F.col("outcome") == "quarantined")))
+    return StreamIngestOutput(ingest_ops.clean_observations(stored), ingest_ops.quarantined_rows(stored))
 
 
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
