@@ -29,3 +29,10 @@ def test_kept_rows_are_written_without_a_folder_of_their_own(spark, uploaded):
     out = run_ingest(spark, uploaded, f"{uploaded}/out")
     assert [tuple(r) for r in out.observations.collect()] == [("Lake", dt.date(2021, 3, 8), 12.5, 1)]
     assert folders_below(f"{uploaded}/out") == []
+
+
+def test_quarantined_rows_are_written_without_a_folder_of_their_own(spark, uploaded):
+    out = run_ingest(spark, uploaded, f"{uploaded}/out")
+    assert sorted(tuple(r) for r in out.quarantine.collect()) == [
+        ("Lake", "2021-03-08", "4", None, 2, "rejected_upload"), ("Lake", "never", "3", "Dry", 1, "bad_date")]
+    assert folders_below(f"{uploaded}/out") == []
