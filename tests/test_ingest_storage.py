@@ -9,6 +9,7 @@ import pytest
 
 from panelcast.plans.ingest import run_ingest
 from panelcast.sources.tables import SCHEMAS
+from panelcast.streaming.jobs import read_ingest_output, start_ingest_stream
 
 
 @pytest.fixture
@@ -36,3 +37,12 @@ def test_quarantined_rows_are_written_without_a_folder_of_their_own(spark, uploa
     assert sorted(tuple(r) for r in out.quarantine.collect()) == [
         ("Lake", "2021-03-08", "4", None, 2, "rejected_upload"), ("Lake", "never", "3", "Dry", 1, "bad_date")]
     assert folders_below(f"{uploaded}/out") == []
+
+
+def test_streamed_rows_are_written_without_folders_by_outcome(spark, uploaded):
+    out = f"{uploaded}/streamed"
+    uploads = spark.read.parquet(f"{uploaded}/uploads.parquet")
+    start_ingest_stream(spark, f"{uploaded}/workbook_rows.parquet", lambda: uploads, out, f"{uploaded}/progress").awaitTermination()
+    found = read_ingest_output(spark, out)
+    assert found.observations.count() == 1 and found.quarantine.count() == 2
+    assert {name.split("=")[0] for name in folders_below(out)} == {"batch_id", "attempt"}
