@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -147,6 +149,21 @@ def test_lstm_beats_last_value_on_a_period_13_sine():
     assert np.mean(np.abs(fc - truth)) < np.mean(np.abs(s[179] - truth))
 
 
+def test_long_series_are_judged_a_batch_at_a_time():
+    def peak(n):
+        s = np.sin(np.arange(n + 13) / 5)
+        sample = np.lib.stride_tricks.sliding_window_view(s[:-1], 13), s[13:]
+        net = SequenceNetworks([5], epochs=1)
+        tracemalloc.start()
+        net.fit([sample])
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return used
+
+    peak(20)
+    assert peak(3000) < 1.5 * peak(300)
+
+
 def _group(values, family, n_target=8):
     n = len(values)
     dates = pd.to_datetime(_dates(n)).date
